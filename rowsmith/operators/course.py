@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.scalar import linear_score
-from rowsmith.operators.ranking import ordinal_position
+from rowsmith.operators.ranking import choose_method, ordinal_position
 
 PROGRAMMING = "PROBLEM_TYPE_PROGRAMMING"
 SINGLE_CHOICE = "PROBLEM_TYPE_SINGLE_CHOICE"
@@ -165,26 +165,39 @@ def complete_roster(scores: DataFrame, classes: DataFrame, fill: float = 0.0) ->
     one row per roster line whose student has no score there (score ``fill``,
     ``is_filled`` true, ``roster_position`` its 0-based place). Scored students
     off the roster stay. Columns: class_id, student_id, score, is_filled,
-    roster_position."""
-    known = classes.select("class_id")
-    scored = scores.join(known, "class_id", "left_semi")
-    scored_classes = scored.select("class_id").distinct()
-    roster = roster_lines(classes).join(scored_classes, "class_id", "left_semi")
-    unscored = roster.join(scored.select("class_id", "student_id"), ["class_id", "student_id"], "left_anti")
-    return scored.select(
-        "class_id",
-        "student_id",
-        F.col("score").cast("double"),
-        F.lit(False).alias("is_filled"),
-        F.lit(None).cast("int").alias("roster_position"),
-    ).unionByName(
-        unscored.select(
-            "class_id",
-            "student_id",
-            F.lit(float(fill)).alias("score"),
-            F.lit(True).alias("is_filled"),
-            "roster_position",
-        )
+    roster_position.
+
+    Scores, roster lines and one marker row per class file are unioned and
+    judged with windows over the class, so the scores are read once and the
+    result stays partitioned by class for the ranking that follows.
+    """
+    scored = scores.select(
+        "class_id", "student_id", F.col("score").cast("double"),
+        F.lit(0).alias("_kind"), F.lit(None).cast("int").alias("roster_position"),
+    )
+    roster = roster_lines(classes).select(
+        "class_id", "student_id", F.lit(float(fill)).alias("score"),
+        F.lit(1).alias("_kind"), "roster_position",
+    )
+    marker = classes.select(
+        "class_id", F.lit(None).cast("string").alias("student_id"), F.lit(None).cast("double").alias("score"),
+        F.lit(2).alias("_kind"), F.lit(None).cast("int").alias("roster_position"),
+    )
+    rows = scored.unionByName(roster).unionByName(marker)
+    in_class = Window.partitionBy("class_id")
+    in_pair = Window.partitionBy("class_id", "student_id")
+    judged = rows.select(
+        "*",
+        F.max((F.col("_kind") == 2).cast("int")).over(in_class).alias("_has_file"),
+        F.max((F.col("_kind") == 0).cast("int")).over(in_class).alias("_has_score"),
+        F.max((F.col("_kind") == 0).cast("int")).over(in_pair).alias("_pair_scored"),
+    )
+    keep = (
+        ((F.col("_kind") == 0) & (F.col("_has_file") == 1))
+        | ((F.col("_kind") == 1) & (F.col("_has_score") == 1) & (F.col("_pair_scored") == 0))
+    )
+    return judged.where(keep).select(
+        "class_id", "student_id", "score", (F.col("_kind") == 1).alias("is_filled"), "roster_position"
     )
 
 
@@ -264,28 +277,48 @@ def rank_orders() -> list[list]:
     ]
 
 
-def rank_features(features: DataFrame, method: str = "range") -> DataFrame:
+def rank_features(features: DataFrame, method: str = "auto") -> DataFrame:
     """Seven normalised ranks per (student_id, assignment_id) within each
     assignment: ``1 - i/n`` for 0-based place ``i`` among the ``n`` students of
     the assignment. Columns: student_id, assignment_id, ranks (slot order).
 
-    With ``method="range"`` each slot is one balanced range sort, so a popular
-    assignment is spread over many tasks instead of one.
+    ``method="window"`` sorts each assignment in one task (one shuffle, seven
+    sorts). ``method="range"`` runs each slot as a balanced range sort, so a
+    popular assignment is spread over many tasks; the seven positions are then
+    gathered per pair with one aggregate. ``method="auto"`` picks ``window``
+    when the largest assignment fits one task.
     """
     base = features.select(
         "student_id", "assignment_id", "best_grade", "n_attempts", "first_time",
         "success_time", "first_grade", "mean_grade", "second_grade",
     )
     keys = ["student_id", "assignment_id"]
-    slots = None
-    for k, order in enumerate(rank_orders()):
-        pos = ordinal_position(base, ["assignment_id"], order, f"_p{k}", method).select(*keys, f"_p{k}")
-        slots = pos if slots is None else slots.join(pos, keys)
+    orders = rank_orders()
+    if method == "auto":
+        method = choose_method(base, ["assignment_id"])
+    n = F.count(F.lit(1)).over(Window.partitionBy("assignment_id"))
+    if method == "window":
+        cols = [
+            (F.row_number().over(Window.partitionBy("assignment_id").orderBy(*o)) - 1).alias(f"_p{k}")
+            for k, o in enumerate(orders)
+        ]
+        ranked = base.select(*keys, n.alias("_n"), *cols)
+        return ranked.select(
+            *keys,
+            F.array(*[F.lit(1.0) - F.col(f"_p{k}") / F.col("_n") for k in range(7)]).alias("ranks"),
+        )
+    long = None
+    for k, order in enumerate(orders):
+        pos = ordinal_position(base, ["assignment_id"], order, "_pos", method).select(
+            *keys, F.lit(k).alias("_slot"), "_pos"
+        )
+        long = pos if long is None else long.unionByName(pos)
     sizes = base.groupBy("assignment_id").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = slots.join(sizes, "assignment_id")
-    return ranked.select(
-        "student_id",
-        "assignment_id",
+    wide = long.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_slot") == k, F.col("_pos"))).alias(f"_p{k}") for k in range(7)]
+    )
+    return wide.join(sizes, "assignment_id").select(
+        *keys,
         F.array(*[F.lit(1.0) - F.col(f"_p{k}") / F.col("_n") for k in range(7)]).alias("ranks"),
     )
 

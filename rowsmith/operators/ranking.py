@@ -21,20 +21,41 @@ from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
+#: Largest group that ``method="auto"`` lets one task sort with a window.
+MAX_ROWS_PER_TASK = 2_000_000
+
+
+def largest_group(df: DataFrame, group_by: Sequence[str]) -> int:
+    """Row count of the largest group (the whole frame when ``group_by`` is
+    empty), from one partial-then-final aggregate."""
+    if not group_by:
+        return df.count()
+    row = df.groupBy(*group_by).count().agg(F.max("count")).first()
+    return int(row[0] or 0)
+
+
+def choose_method(df: DataFrame, group_by: Sequence[str], max_rows: int = MAX_ROWS_PER_TASK) -> str:
+    """``window`` when every group fits one task, else ``range``."""
+    return "window" if largest_group(df, group_by) <= max_rows else "range"
+
 
 def ordinal_position(
     df: DataFrame,
     group_by: Sequence[str],
     order_by: Sequence[Column],
     name: str = "position",
-    method: str = "range",
+    method: str = "auto",
 ) -> DataFrame:
     """Add ``name``: the 0-based place of each row in its group under ``order_by``.
 
     ``order_by`` must be a total order (end it with a unique column) so that the
-    result does not depend on partitioning or arrival order.
+    result does not depend on partitioning or arrival order. ``method="auto"``
+    measures the largest group first and picks ``window`` or ``range``. Rows
+    with a NULL group key are dropped by the ``range`` strategy.
     """
     group_by = list(group_by)
+    if method == "auto":
+        method = choose_method(df, group_by)
     if method == "window":
         w = Window.partitionBy(*group_by).orderBy(*order_by) if group_by else Window.orderBy(*order_by)
         return df.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
@@ -73,7 +94,7 @@ def normalized_rank(
     group_by: Sequence[str],
     order_by: Sequence[Column],
     name: str = "rank",
-    method: str = "range",
+    method: str = "auto",
 ) -> DataFrame:
     """Add ``name = 1 - i/n`` for 0-based place ``i`` among the ``n`` rows of the
     group: best is 1, worst is 1/n, and ties (already broken by ``order_by``)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.operators import baskets as B
 from rowsmith.plans import inputs
+from rowsmith.plans.sql_common import ACCESS_CTE, with_ctes
 
 
 def image_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +35,37 @@ def multi_anchor_cooccurrence_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_image_reach_job(spark: SparkSession, root: str) -> DataFrame:
     return B.approx_reach(image_requests(spark, root).select("client", "item"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+READ_ACCESS_LOG_SQL = with_ctes(ACCESS_CTE) + "SELECT * FROM access_parsed"
+
+ASSET_REQUESTS_SQL = with_ctes(ACCESS_CTE) + "SELECT * FROM image_requests"
+
+CLIENT_BASKETS_SQL = with_ctes(ACCESS_CTE) + (
+    "SELECT client, list_sort(list(item)) AS items, CAST(count(*) AS INTEGER) AS n_items "
+    "FROM basket_pairs GROUP BY client"
+)
+
+_ANCHOR_CONFIDENCE = """
+, holders AS (SELECT client, item AS anchor FROM basket_pairs WHERE item IN (SELECT anchor FROM anchors)),
+both_counts AS (
+  SELECT h.anchor, p.item, count(*) AS n_both FROM basket_pairs p JOIN holders h ON p.client = h.client
+  WHERE p.item <> h.anchor GROUP BY h.anchor, p.item
+),
+item_counts AS (SELECT item, count(*) AS n_item FROM basket_pairs GROUP BY item)
+SELECT b.anchor, b.item, b.n_both / i.n_item AS confidence
+FROM both_counts b JOIN item_counts i ON b.item = i.item
+"""
+
+IMAGE_COOCCURRENCE_SQL = (
+    "SELECT item, confidence FROM ("
+    + with_ctes(ACCESS_CTE, "anchors AS (SELECT 'primary-news-1.jpg' AS anchor)")
+    + _ANCHOR_CONFIDENCE
+    + ")"
+)
+
+MULTI_ANCHOR_COOCCURRENCE_SQL = with_ctes(
+    ACCESS_CTE, "anchors AS (SELECT 'primary-news-' || CAST(k AS VARCHAR) || '.jpg' AS anchor FROM range(1, 41) t(k))"
+) + _ANCHOR_CONFIDENCE

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators import attempts as A
 from rowsmith.operators import course as C
 from rowsmith.plans import inputs
+from rowsmith.plans.sql_common import COURSE_CTE, FEATURES_CTE, SUBMISSIONS_CTE, with_ctes
 from rowsmith.sources.lines import submission_log_rejects
 
 
@@ -41,7 +42,7 @@ class CourseTables:
         return C.assignment_catalog(self.assignments, self.exercises)
 
 
-def submission_ranks(submissions: DataFrame, catalog: DataFrame, method: str = "range") -> DataFrame:
+def submission_ranks(submissions: DataFrame, catalog: DataFrame, method: str = "auto") -> DataFrame:
     """Seven normalised ranks per (student, programming assignment), after
     dropping pairs whose first grade is 0 or 100. The type filter runs before
     the ranking so that only programming work is sorted."""
@@ -201,3 +202,157 @@ def complete_roster_job(spark, root):
 def predicted_class_ranking_job(spark, root):
     t = CourseTables.from_root(spark, root)
     return predicted_class_ranking(_profiles(t), t.classes)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+def _course(*ctes: str) -> str:
+    return with_ctes(SUBMISSIONS_CTE, COURSE_CTE, *ctes)
+
+
+READ_SUBMISSION_LOG_SQL = with_ctes(SUBMISSIONS_CTE) + "SELECT * FROM attempts"
+
+SUBMISSION_LOG_REJECTS_SQL = with_ctes(SUBMISSIONS_CTE) + (
+    "SELECT line_no, path, line, reason FROM submission_checked WHERE reason IS NOT NULL"
+)
+
+READ_CLASSES_SQL = _course() + "SELECT * FROM classes"
+
+CLASS_ROSTERS_SQL = _course() + (
+    "SELECT class_id, roster_position AS position, student_id FROM roster"
+)
+
+READ_EXAMS_SQL = _course() + "SELECT * FROM exams"
+
+READ_HOMEWORK_SQL = _course() + "SELECT * FROM homework"
+
+READ_ASSIGNMENTS_SQL = _course() + "SELECT * FROM assignments_ok"
+
+READ_EXERCISES_SQL = _course() + "SELECT * FROM exercises"
+
+ASSIGNMENT_CATALOG_SQL = _course() + "SELECT * FROM catalog"
+
+REAL_EXAM_ITEMS_SQL = _course() + "SELECT * FROM real_exam_items"
+
+SEQUENCE_ATTEMPTS_SQL = with_ctes(SUBMISSIONS_CTE, FEATURES_CTE) + (
+    "SELECT line_no, student_id, assignment_id, grade, attempt_no, best_grade, "
+    "attempt_no <= first_success AS until_success FROM seq2"
+)
+
+ATTEMPT_FEATURES_SQL = with_ctes(SUBMISSIONS_CTE, FEATURES_CTE) + (
+    "SELECT student_id, assignment_id, best_grade, n_attempts, first_time, success_time, "
+    "first_grade, mean_grade, second_grade FROM features"
+)
+
+SUSPECT_FIRST_ATTEMPTS_SQL = with_ctes(SUBMISSIONS_CTE, FEATURES_CTE) + (
+    "SELECT student_id, assignment_id, first_grade, attempts FROM features WHERE first_grade IN (0, 100)"
+)
+
+BEST_GRADES_SQL = with_ctes(SUBMISSIONS_CTE) + (
+    "SELECT student_id, assignment_id, max(grade) AS best_grade FROM attempts GROUP BY student_id, assignment_id"
+)
+
+_OBLIGATIONS = """
+exam_obligations AS (
+  SELECT r.class_id, r.student_id, ce.exam_id, i.assignment_id
+  FROM roster r
+  JOIN (SELECT class_id, unnest(exam_ids) AS exam_id FROM classes) ce ON r.class_id = ce.class_id
+  JOIN real_exam_items i ON i.exam_id = ce.exam_id
+),
+homework_obligations AS (
+  SELECT r.class_id, r.student_id, h.assignment_id, h.n_assignments
+  FROM roster r JOIN classes c ON r.class_id = c.class_id
+  JOIN (SELECT homework_id, unnest(assignment_ids) AS assignment_id, n_assignments FROM homework) h
+    ON c.homework_id = h.homework_id
+),
+best AS (SELECT student_id, assignment_id, max(grade) AS best_grade FROM attempts GROUP BY student_id, assignment_id),
+weighted AS (
+  SELECT o.class_id, o.student_id, o.exam_id, o.assignment_id, c.exercise_type, b.best_grade,
+         CAST(b.best_grade * CASE c.exercise_type WHEN 'PROBLEM_TYPE_PROGRAMMING' THEN 0.1
+                                  WHEN 'PROBLEM_TYPE_SINGLE_CHOICE' THEN 0.01 ELSE 10000 END
+              AS DECIMAL(38, 2)) AS weighted
+  FROM exam_obligations o JOIN best b ON o.student_id = b.student_id AND o.assignment_id = b.assignment_id
+  JOIN catalog c ON o.assignment_id = c.assignment_id
+),
+totals AS (
+  SELECT student_id, class_id, CAST(sum(weighted) AS DECIMAL(38, 2)) AS total FROM weighted GROUP BY student_id, class_id
+),
+exam_ranking AS (
+  SELECT CAST(row_number() OVER (ORDER BY total DESC, student_id, class_id) - 1 AS BIGINT) AS position,
+         student_id, class_id, total FROM totals
+)"""
+
+_RANKS = """
+ranked_input AS (
+  SELECT f.* FROM features f
+  WHERE f.first_grade NOT IN (0, 100)
+    AND f.assignment_id IN (SELECT assignment_id FROM catalog WHERE exercise_type = 'PROBLEM_TYPE_PROGRAMMING')
+),
+ranks AS (
+  SELECT student_id, assignment_id, [
+    1 - (row_number() OVER (PARTITION BY assignment_id ORDER BY best_grade DESC, success_time, n_attempts, student_id) - 1) / count(*) OVER (PARTITION BY assignment_id),
+    1 - (row_number() OVER (PARTITION BY assignment_id ORDER BY first_grade DESC, student_id) - 1) / count(*) OVER (PARTITION BY assignment_id),
+    1 - (row_number() OVER (PARTITION BY assignment_id ORDER BY mean_grade DESC, student_id) - 1) / count(*) OVER (PARTITION BY assignment_id),
+    1 - (row_number() OVER (PARTITION BY assignment_id ORDER BY n_attempts, student_id) - 1) / count(*) OVER (PARTITION BY assignment_id),
+    1 - (row_number() OVER (PARTITION BY assignment_id ORDER BY first_time, student_id) - 1) / count(*) OVER (PARTITION BY assignment_id),
+    1 - (row_number() OVER (PARTITION BY assignment_id ORDER BY epoch_us(success_time) - epoch_us(first_time), student_id) - 1) / count(*) OVER (PARTITION BY assignment_id),
+    1 - (row_number() OVER (PARTITION BY assignment_id ORDER BY second_grade DESC, student_id) - 1) / count(*) OVER (PARTITION BY assignment_id)
+  ] AS ranks
+  FROM ranked_input
+),
+profiles AS (
+  SELECT o.student_id, o.class_id,
+         [sum(r.ranks[1]) / max(o.n_assignments), sum(r.ranks[2]) / max(o.n_assignments),
+          sum(r.ranks[3]) / max(o.n_assignments), sum(r.ranks[4]) / max(o.n_assignments),
+          sum(r.ranks[5]) / max(o.n_assignments), sum(r.ranks[6]) / max(o.n_assignments),
+          sum(r.ranks[7]) / max(o.n_assignments)] AS features
+  FROM homework_obligations o JOIN ranks r ON o.student_id = r.student_id AND o.assignment_id = r.assignment_id
+  GROUP BY o.student_id, o.class_id
+),
+scores AS (
+  SELECT student_id, class_id,
+         features[1] * 16.032989 + features[2] * 26.104059 + features[3] * -7.077603 + features[4] * 4.129807
+         + features[5] * 17.625877 + features[6] * 9.693184 + features[7] * -0.755491 AS score
+  FROM profiles
+),
+completed AS (
+  SELECT s.class_id, s.student_id, s.score, false AS is_filled, CAST(NULL AS INTEGER) AS roster_position
+  FROM scores s WHERE s.class_id IN (SELECT class_id FROM classes)
+  UNION ALL
+  SELECT r.class_id, r.student_id, 0.0 AS score, true AS is_filled, r.roster_position
+  FROM roster r
+  WHERE r.class_id IN (SELECT class_id FROM scores)
+    AND NOT EXISTS (SELECT 1 FROM scores s WHERE s.class_id = r.class_id AND s.student_id = r.student_id)
+),
+predicted AS (
+  SELECT class_id,
+         CAST(row_number() OVER (PARTITION BY class_id ORDER BY round(score, 9) DESC, is_filled,
+                                 roster_position NULLS FIRST, student_id) - 1 AS INTEGER) AS position,
+         student_id, score, is_filled
+  FROM completed WHERE student_id <> '2494'
+)"""
+
+EXAM_OBLIGATIONS_SQL = _course(_OBLIGATIONS) + "SELECT * FROM exam_obligations"
+
+HOMEWORK_OBLIGATIONS_SQL = _course(_OBLIGATIONS) + "SELECT * FROM homework_obligations"
+
+WEIGHTED_EXAM_GRADES_SQL = _course(_OBLIGATIONS) + "SELECT * FROM weighted"
+
+EXAM_TOTALS_SQL = _course(_OBLIGATIONS) + "SELECT * FROM totals"
+
+EXAM_RANKING_SQL = _course(_OBLIGATIONS) + "SELECT * FROM exam_ranking"
+
+SUBMISSION_RANKS_SQL = _course(FEATURES_CTE, _OBLIGATIONS, _RANKS) + "SELECT * FROM ranks"
+
+HOMEWORK_PROFILES_SQL = _course(FEATURES_CTE, _OBLIGATIONS, _RANKS) + "SELECT * FROM profiles"
+
+LINEAR_SCORES_SQL = _course(FEATURES_CTE, _OBLIGATIONS, _RANKS) + "SELECT * FROM scores"
+
+COMPLETE_ROSTER_SQL = _course(FEATURES_CTE, _OBLIGATIONS, _RANKS) + "SELECT * FROM completed"
+
+PREDICTED_CLASS_RANKING_SQL = _course(FEATURES_CTE, _OBLIGATIONS, _RANKS) + "SELECT * FROM predicted"
+
+TRAINING_TABLE_SQL = _course(FEATURES_CTE, _OBLIGATIONS, _RANKS) + (
+    "SELECT p.student_id, p.class_id, p.features, e.position, e.total "
+    "FROM profiles p JOIN exam_ranking e ON p.student_id = e.student_id AND p.class_id = e.class_id"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.customers import count_at_least, filter_before_year, order_by_count
 from rowsmith.plans import inputs
+from rowsmith.plans.sql_common import ORDERS_CTE, with_ctes
 from rowsmith.sources.lines import order_line_rejects, read_order_records
 
 KEYS = ["cust_key", "name"]
@@ -44,3 +45,19 @@ def orders_before_year_job(spark: SparkSession, root: str, year: int = 1996) ->
 
 def frequent_customers_job(spark: SparkSession, root: str) -> DataFrame:
     return frequent_customers(read_order_records_job(spark, root))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+READ_ORDER_RECORDS_SQL = with_ctes(ORDERS_CTE) + "SELECT * FROM order_records"
+
+ORDER_LINE_REJECTS_SQL = with_ctes(ORDERS_CTE) + (
+    "SELECT line_no, line, reason FROM order_checked WHERE reason IS NOT NULL"
+)
+
+ORDERS_BEFORE_YEAR_SQL = with_ctes(ORDERS_CTE) + "SELECT * FROM order_records WHERE year < 1996"
+
+FREQUENT_CUSTOMERS_SQL = with_ctes(ORDERS_CTE) + (
+    "SELECT cust_key, name, count(*) AS n FROM order_records WHERE year < 1996 "
+    "GROUP BY cust_key, name HAVING count(*) >= 25"
+)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators import similarity as S
 from rowsmith.operators.components import connected_components
 from rowsmith.plans import inputs
+from rowsmith.plans.sql_common import REQUESTS_CTE, with_ctes
 
 
 @dataclass
@@ -133,3 +134,74 @@ def similarity_estimates_job(spark, root):
 
 def near_duplicate_user_groups_job(spark, root):
     return plan_from_tables(spark, root).groups()
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+READ_REQUEST_URLS_SQL = with_ctes(REQUESTS_CTE) + "SELECT * FROM request_urls"
+
+READ_URL_DICTIONARY_SQL = with_ctes(REQUESTS_CTE) + "SELECT * FROM dictionary"
+
+URL_DICTIONARY_CONFLICTS_SQL = with_ctes(REQUESTS_CTE) + """
+SELECT url, CAST(len(ids) AS BIGINT) AS n_ids, ids[-1] AS kept_id, ids[1:len(ids) - 1] AS other_ids
+FROM (SELECT url, list_sort(list(DISTINCT url_id)) AS ids FROM dictionary_entries
+      WHERE url_id IS NOT NULL GROUP BY url)
+WHERE len(ids) >= 2"""
+
+ENCODE_URLS_SQL = with_ctes(REQUESTS_CTE) + "SELECT * FROM encoded"
+
+USER_URL_SETS_SQL = with_ctes(REQUESTS_CTE) + "SELECT * FROM user_sets"
+
+_LSH_CTE = """
+params AS (
+  SELECT i, (48271 * (i + 1) * (i + 1) + 11) % 89996 + 1 AS a, (69621 * (i + 1) + 7) % 89997 AS b
+  FROM range(100) t(i)
+),
+slot_mins AS (
+  SELECT s.user_id, p.i, min((p.a * (x.url_id % 89997) + p.b) % 89997) AS h
+  FROM user_sets s, unnest(s.url_ids) AS x(url_id), params p
+  GROUP BY s.user_id, p.i
+),
+signatures AS (
+  SELECT user_id, list(h ORDER BY i) AS signature FROM slot_mins GROUP BY user_id
+),
+bands AS (
+  SELECT user_id, CAST(k AS INTEGER) AS band,
+         list_sort(list_distinct(signature[20 * k + 1: 20 * k + 20])) AS band_key
+  FROM signatures, range(5) t(k)
+),
+pairs AS (
+  SELECT a.user_id AS user_a, b.user_id AS user_b, CAST(count(*) AS INTEGER) AS n_shared_bands
+  FROM bands a JOIN bands b ON a.band = b.band AND a.band_key = b.band_key AND a.user_id < b.user_id
+  GROUP BY a.user_id, b.user_id
+),
+scored AS (
+  SELECT p.user_a, p.user_b, CAST(len(list_intersect(sa.url_ids, sb.url_ids)) AS BIGINT) AS n_common,
+         CAST(len(sa.url_ids) + len(sb.url_ids) - len(list_intersect(sa.url_ids, sb.url_ids)) AS BIGINT) AS n_union,
+         sa.url_ids = sb.url_ids AS same
+  FROM pairs p JOIN user_sets sa ON p.user_a = sa.user_id JOIN user_sets sb ON p.user_b = sb.user_id
+),
+jaccard AS (
+  SELECT user_a, user_b, n_common, n_union,
+         CASE WHEN same THEN -1.0 ELSE n_common / n_union END AS similarity
+  FROM scored
+)"""
+
+MINHASH_SIGNATURES_SQL = with_ctes(REQUESTS_CTE, _LSH_CTE) + "SELECT * FROM signatures"
+
+LSH_BANDS_SQL = with_ctes(REQUESTS_CTE, _LSH_CTE) + "SELECT * FROM bands"
+
+LSH_CANDIDATE_PAIRS_SQL = with_ctes(REQUESTS_CTE, _LSH_CTE) + "SELECT * FROM pairs"
+
+CANDIDATE_JACCARD_SQL = with_ctes(REQUESTS_CTE, _LSH_CTE) + "SELECT * FROM jaccard"
+
+SIMILAR_USERS_SQL = with_ctes(REQUESTS_CTE, _LSH_CTE) + (
+    "SELECT similarity, user_a, user_b FROM jaccard "
+    "ORDER BY similarity DESC, user_a DESC, user_b DESC LIMIT 1000"
+)
+
+IDENTICAL_URL_SETS_SQL = with_ctes(REQUESTS_CTE) + """
+SELECT s.user_id, g.group_id, g.group_size, s.n_urls
+FROM user_sets s JOIN (SELECT url_ids, min(user_id) AS group_id, count(*) AS group_size
+                       FROM user_sets GROUP BY url_ids HAVING count(*) >= 2) g
+  ON s.url_ids = g.url_ids"""
