@@ -43,9 +43,12 @@ def parse_offset_timestamp(col: Column) -> Column:
 
 
 def last_index_of(col: Column, needle: str) -> Column:
-    """1-based position of the last occurrence of ``needle`` in ``col``; 0 if absent."""
-    found = F.instr(F.reverse(col), needle[::-1])
-    return F.when(found > 0, F.length(col) - found - F.lit(len(needle) - 2)).otherwise(F.lit(0))
+    """1-based position of the last occurrence of ``needle`` in ``col``; 0 if
+    absent. ``substring_index`` with a negative count searches from the end, so
+    no reversed copy of the string is built."""
+    after = F.substring_index(col, needle, -1)
+    pos = F.length(col) - F.length(after) - F.lit(len(needle) - 1)
+    return F.when(pos >= 1, pos).otherwise(F.lit(0))
 
 
 def linear_score(features: Column, weights: Sequence[float]) -> Column:

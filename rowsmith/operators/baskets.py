@@ -21,8 +21,14 @@ def asset_requests(parsed_log: DataFrame, marker: str = ".jpg") -> DataFrame:
 
 def basket_items(requests: DataFrame) -> DataFrame:
     """Distinct ``(client, item)`` pairs: the long form of each client's basket.
-    De-duplicated with a partial aggregate, so a hot client is merged map-side."""
-    return requests.select("client", "item").distinct()
+    De-duplicated with a partial aggregate, so a hot client is merged map-side.
+    The explicit not-null filter keeps every use of the pairs identical, so a
+    job that reads them several times shares one shuffle."""
+    return (
+        requests.where(F.col("client").isNotNull() & F.col("item").isNotNull())
+        .select("client", "item")
+        .distinct()
+    )
 
 
 def client_baskets(requests: DataFrame) -> DataFrame:

@@ -92,19 +92,20 @@ def read_access_log(lines: DataFrame) -> DataFrame:
     included. Lines with fewer than two tokens or no path are absent.
     Columns: line_no, client, is_get_or_post, path, file_name.
     """
-    tokens = F.filter(F.split(strip_ws(F.col("line")), " ", -1), lambda t: t != "")
-    paths = F.filter(F.col("tokens"), lambda t: t.startswith("/"))
+    tokens = F.array_remove(F.split(strip_ws(F.col("line")), " ", -1), "")
+    paths = F.filter(F.col("_t"), lambda t: t.startswith("/"))
     return (
-        lines.select("line_no", tokens.alias("tokens"))
-        .where(F.size("tokens") >= 2)
+        lines.select("line_no", tokens.alias("_t"))
         .select(
             "line_no",
-            F.get("tokens", 0).alias("client"),
-            F.exists("tokens", lambda t: (t == '"GET') | (t == '"POST')).alias("is_get_or_post"),
+            F.get("_t", 0).alias("client"),
+            F.size("_t").alias("_n"),
+            F.arrays_overlap("_t", F.array(F.lit('"GET'), F.lit('"POST'))).alias("is_get_or_post"),
             F.try_element_at(paths, F.lit(-1)).alias("path"),
         )
-        .where(F.col("path").isNotNull())
-        .withColumn("file_name", F.substring_index("path", "/", -1))
+        .where((F.col("_n") >= 2) & F.col("path").isNotNull())
+        .select("line_no", "client", "is_get_or_post", "path",
+                F.substring_index("path", "/", -1).alias("file_name"))
     )
 
 
