@@ -50,6 +50,21 @@ def write_version(spark: SparkSession, root: str, rows: DataFrame) -> str:
     return path
 
 
+def write_at(spark: SparkSession, root: str, version: int, rows: DataFrame) -> str:
+    """Write ``rows`` as version ``version``, replacing an uncommitted or earlier
+    attempt at the same version (used by streaming batches, whose ids repeat
+    after a restart)."""
+    path = version_path(root, version)
+    rows.write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_before(spark: SparkSession, root: str, version: int) -> DataFrame | None:
+    """The newest committed version below ``version``, or ``None``."""
+    older = [v for v in _versions(spark, root) if v < version]
+    return spark.read.parquet(version_path(root, older[-1])) if older else None
+
+
 def upsert(base: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``updates`` plus the rows of ``base`` whose key is not updated."""
     if base is None:
