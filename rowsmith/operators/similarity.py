@@ -267,3 +267,90 @@ def sketch_estimates(set_pairs: DataFrame, dsets: DataFrame, n_slots: int = 256)
     return set_pairs.join(sa, "set_a").join(sb, "set_b").select(
         "set_a", "set_b", (equal / F.lit(float(n_slots))).alias("estimate")
     )
+
+
+# ------------------------------------------------- exact similarity join
+
+_EPS = 1e-9
+
+
+def token_frequencies(dsets: DataFrame) -> DataFrame:
+    """Number of distinct sets holding each url id: url_id, df."""
+    return dsets.select(F.explode("url_ids").alias("url_id")).groupBy("url_id").agg(
+        F.count(F.lit(1)).alias("df")
+    )
+
+
+def prefix_tokens(dsets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's prefix under the global order (rarest ids first): the first
+    ``n - ceil(t*n) + 1`` ids of a set of size ``n``. Two sets with Jaccard at
+    least ``t`` always share an id of their prefixes. ``t = 0`` keeps every id.
+    Columns: set_id, url_id, n_urls."""
+    freq = token_frequencies(dsets)
+    ranked = (
+        dsets.select("set_id", "n_urls", F.explode("url_ids").alias("url_id"))
+        .join(freq, "url_id")
+        .groupBy("set_id", "n_urls")
+        .agg(F.array_sort(F.collect_list(F.struct("df", "url_id"))).alias("_ordered"))
+    )
+    keep = F.col("n_urls") - F.ceil(F.col("n_urls") * F.lit(float(threshold)) - F.lit(_EPS)) + 1
+    return ranked.select(
+        "set_id", "n_urls", F.explode(F.slice("_ordered", 1, F.least(keep, F.col("n_urls")).cast("int"))).alias("_t")
+    ).select("set_id", F.col("_t.url_id").alias("url_id"), "n_urls")
+
+
+def exact_similar_set_pairs(dsets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of distinct sets with Jaccard at least ``threshold`` (``0``
+    means sharing at least one id), by prefix filtering plus a size filter,
+    then exact verification. Columns as ``score_set_pairs``."""
+    pre = prefix_tokens(dsets, threshold)
+    a = pre.select(F.col("set_id").alias("set_a"), "url_id", F.col("n_urls").alias("_na"))
+    b = pre.select(F.col("set_id").alias("set_b"), "url_id", F.col("n_urls").alias("_nb"))
+    t = F.lit(float(threshold))
+    cand = (
+        a.join(b, "url_id")
+        .where(
+            (F.col("set_a") < F.col("set_b"))
+            & (F.col("_nb") >= F.col("_na") * t - F.lit(_EPS))
+            & (F.col("_na") >= F.col("_nb") * t - F.lit(_EPS))
+        )
+        .select("set_a", "set_b")
+        .distinct()
+    )
+    scored = score_set_pairs(cand, dsets)
+    return scored.where((F.col("n_common") > 0) & (F.col("similarity") >= t))
+
+
+def exact_top_user_pairs(dsets: DataFrame, members: DataFrame, k: int, first_threshold: float,
+                         shrink: float = 0.25, floor: float = 0.05) -> DataFrame:
+    """Exact top ``k`` non-identical user pairs over all pairs sharing an id.
+
+    Starting from ``first_threshold`` (a lower bound guess for the k-th best
+    similarity), the similarity join is run at falling thresholds until it
+    yields at least ``k`` user pairs, or at threshold 0, which covers every
+    pair sharing an id. Each round asks the driver for one count only; the
+    distinct sets are checkpointed once so rounds do not recompute them.
+    Columns: similarity, user_a, user_b."""
+    t = max(float(first_threshold), 0.0)
+    dsets = dsets.checkpoint()
+    while True:
+        pairs = exact_similar_set_pairs(dsets, t)
+        n_user_pairs = pairs.agg(F.sum(F.col("size_a") * F.col("size_b"))).first()[0] or 0
+        if n_user_pairs >= k or t == 0.0:
+            return top_user_pairs(pairs, members, k, include_identical=False)
+        t = t * shrink if t * shrink >= floor else 0.0
+
+
+def kth_candidate_similarity(scored_set_pairs: DataFrame, k: int) -> float:
+    """Similarity at which the best non-identical candidate user pairs first
+    number ``k`` (0 when there are fewer): a lower bound on the exact k-th best
+    similarity, since candidates are a subset of all pairs."""
+    head = scored_set_pairs.select(
+        "similarity", (F.col("size_a") * F.col("size_b")).alias("_pairs"), "set_a", "set_b"
+    ).orderBy(F.desc("similarity"), F.desc("set_a"), F.desc("set_b")).limit(k)
+    running = head.withColumn(
+        "_cum", F.sum("_pairs").over(Window.orderBy(F.desc("similarity"), F.desc("set_a"), F.desc("set_b"))
+                                     .rowsBetween(Window.unboundedPreceding, 0))
+    )
+    value = running.where(F.col("_cum") >= k).agg(F.max("similarity")).first()[0]
+    return float(value) if value is not None else 0.0

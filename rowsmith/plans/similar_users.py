@@ -73,6 +73,12 @@ class SimilarityPlan:
     def top(self, k: int = 1000) -> DataFrame:
         return S.top_user_pairs(self.scored(), self.members, k)
 
+    def exact_top(self, k: int = 1000) -> DataFrame:
+        """Exact top ``k`` non-identical pairs over all pairs, seeded with the
+        LSH candidates' k-th similarity as the first threshold."""
+        start = S.kth_candidate_similarity(self.scored(), k)
+        return S.exact_top_user_pairs(self.dsets, self.members, k, start if start > 0 else 0.5)
+
     def estimates(self) -> DataFrame:
         est = S.sketch_estimates(self.set_pairs, self.dsets)
         cross = S.expand_set_pairs(est, self.members, ["estimate"])
@@ -140,6 +146,10 @@ def similar_users_job(spark, root):
     return plan_from_tables(spark, root).top(1000)
 
 
+def exact_top_similar_pairs_job(spark, root):
+    return plan_from_tables(spark, root).exact_top(1000)
+
+
 def identical_url_sets_job(spark, root):
     return S.identical_url_sets(plan_from_tables(spark, root).members)
 
@@ -216,6 +226,18 @@ SIMILAR_USERS_SQL = with_ctes(REQUESTS_CTE, _LSH_CTE) + (
     "ORDER BY similarity DESC, user_a DESC, user_b DESC LIMIT 1000"
 )
 
+EXACT_TOP_SIMILAR_PAIRS_SQL = with_ctes(REQUESTS_CTE) + """
+, visits AS (SELECT s.user_id, x.url_id FROM user_sets s, unnest(s.url_ids) AS x(url_id)),
+overlap AS (
+  SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_common
+  FROM visits a JOIN visits b ON a.url_id = b.url_id AND a.user_id < b.user_id
+  GROUP BY a.user_id, b.user_id
+)
+SELECT o.n_common / (sa.n_urls + sb.n_urls - o.n_common) AS similarity, o.user_a, o.user_b
+FROM overlap o JOIN user_sets sa ON o.user_a = sa.user_id JOIN user_sets sb ON o.user_b = sb.user_id
+WHERE sa.url_ids <> sb.url_ids
+ORDER BY similarity DESC, user_a DESC, user_b DESC LIMIT 1000"""
+
 IDENTICAL_URL_SETS_SQL = with_ctes(REQUESTS_CTE) + """
 SELECT s.user_id, g.group_id, g.group_size, s.n_urls
 FROM user_sets s JOIN (SELECT url_ids, min(user_id) AS group_id, count(*) AS group_size
