@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\r\x0b\x0c"
 
 _INT_TEXT = r"^[ \t\n\r\x0b\x0c]*[+-]?[0-9]+[ \t\n\r\x0b\x0c]*$"
-_OFFSET_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
 
 
 def strip_ws(col: Column) -> Column:
@@ -35,11 +34,15 @@ def coerce_int(col: Column, default: int = 0, type_name: str = "int") -> Column:
 
 def parse_offset_timestamp(col: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` directly followed by ``+HH:MM`` or ``-HH:MM`` and
-    convert it to a UTC timestamp; any other text, or an impossible date, is NULL."""
-    return F.when(
-        col.rlike(_OFFSET_TIME_TEXT),
-        F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ssXXX")),
+    convert it to a UTC timestamp; any other text, or an impossible date, is NULL.
+    The length and the sign and colon positions are checked first, so the
+    parser, which also takes ``Z``, only sees text of the exact shape."""
+    shape = (
+        (F.length(col) == 25)
+        & F.substring(col, 20, 1).isin("+", "-")
+        & (F.substring(col, 23, 1) == ":")
     )
+    return F.when(shape, F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
 
 
 def last_index_of(col: Column, needle: str) -> Column:

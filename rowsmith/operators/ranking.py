@@ -34,8 +34,24 @@ def largest_group(df: DataFrame, group_by: Sequence[str]) -> int:
     return int(row[0] or 0)
 
 
+#: Plans whose estimated size is below this are small enough for one task
+#: per group without measuring anything.
+SMALL_PLAN_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the optimised plan, the statistic Spark uses
+    for broadcast decisions; no job runs."""
+    value = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return value if isinstance(value, int) else int(value.toString())
+
+
 def choose_method(df: DataFrame, group_by: Sequence[str], max_rows: int = MAX_ROWS_PER_TASK) -> str:
-    """``window`` when every group fits one task, else ``range``."""
+    """``window`` when every group fits one task, else ``range``. A plan that
+    is small by its size estimate needs no check; otherwise the largest group
+    is counted with one aggregate."""
+    if estimated_bytes(df) <= SMALL_PLAN_BYTES:
+        return "window"
     return "window" if largest_group(df, group_by) <= max_rows else "range"
 
 
