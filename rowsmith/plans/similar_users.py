@@ -26,8 +26,15 @@ class SimilarityPlan:
     set_pairs: DataFrame
 
     @classmethod
-    def build(cls, requests: DataFrame, dictionary: DataFrame, min_items: int = S.MIN_ITEMS) -> "SimilarityPlan":
+    def build(cls, requests: DataFrame, dictionary: DataFrame, min_items: int = S.MIN_ITEMS,
+              materialize: bool = True) -> "SimilarityPlan":
+        """Stages from raw requests. With ``materialize`` the per-user sets are
+        checkpointed to the shared checkpoint folder first: every later stage
+        reads them several times, and the log parse behind them is the costly
+        part."""
         sets = S.user_url_sets(S.encode_urls(requests, dictionary), min_items)
+        if materialize:
+            sets = sets.checkpoint()
         members = S.set_members(sets)
         dsets = S.distinct_sets(sets)
         signatures = S.set_signatures(dsets)
@@ -71,7 +78,9 @@ class SimilarityPlan:
         return S.candidate_jaccard(self.scored(), self.members)
 
     def top(self, k: int = 1000) -> DataFrame:
-        return S.top_user_pairs(self.scored(), self.members, k)
+        """Top ``k`` candidate pairs; the scored set pairs feed both the cut and
+        the expansion, so they are checkpointed once."""
+        return S.top_user_pairs(self.scored().checkpoint(), self.members, k)
 
     def exact_top(self, k: int = 1000) -> DataFrame:
         """Exact top ``k`` non-identical pairs over all pairs, seeded with the
