@@ -10,30 +10,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsmith.operators.ranking import choose_method, ordinal_position
+
 PAIR = ["student_id", "assignment_id"]
 ATTEMPT_ORDER = ["submit_time", "submission_id", "line_no"]
 
 
-def sequence_attempts(attempts: DataFrame, pass_mark: int = 90) -> DataFrame:
+def sequence_attempts(attempts: DataFrame, pass_mark: int = 90, method: str = "auto") -> DataFrame:
     """Number attempts in time order and mark those up to the first success.
 
     Adds ``attempt_no`` (1-based), ``best_grade`` (the pair's highest grade),
     ``first_success`` (place of the first attempt whose grade is at least
-    ``pass_mark`` or equals ``best_grade``) and ``until_success``. One shuffle on
-    the pair; both windows share it.
+    ``pass_mark`` or equals ``best_grade``) and ``until_success``.
+
+    ``window``: one shuffle on the pair, both windows share it. ``range``: the
+    attempt number comes from a balanced range sort and the two pair-level
+    values from partial aggregates joined back, so a pair holding a large share
+    of the log is split across tasks. ``auto`` picks by size.
     """
-    ordered = Window.partitionBy(*PAIR).orderBy(*ATTEMPT_ORDER)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seq = attempts.withColumn("attempt_no", F.row_number().over(ordered).cast("int")).withColumn(
-        "best_grade", F.max("grade").over(whole)
-    )
+    if method == "auto":
+        method = choose_method(attempts, PAIR)
     success = (F.col("grade") >= pass_mark) | (F.col("grade") == F.col("best_grade"))
-    return seq.withColumn(
-        "first_success", F.min(F.when(success, F.col("attempt_no"))).over(whole)
-    ).withColumn("until_success", F.col("attempt_no") <= F.col("first_success"))
-
-
-def attempt_features(attempts: DataFrame, pass_mark: int = 90) -> DataFrame:
+    if method == "window":
+        ordered = Window.partitionBy(*PAIR).orderBy(*ATTEMPT_ORDER)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        seq = attempts.withColumn("attempt_no", F.row_number().over(ordered).cast("int")).withColumn(
+            "best_grade", F.max("grade").over(whole)
+        )
+        seq = seq.withColumn("first_success", F.min(F.when(success, F.col("attempt_no"))).over(whole))
+    else:
+        numbered = ordinal_position(attempts, PAIR, [F.col(c) for c in ATTEMPT_ORDER], "_pos", "range")
+        numbered = numbered.withColumn("attempt_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
+        best = attempts.groupBy(*PAIR).agg(F.max("grade").alias("best_grade"))
+        with_best = numbered.join(best, PAIR)
+        first = with_best.where(success).groupBy(*PAIR).agg(F.min("attempt_no").alias("first_success"))
+        seq = with_best.join(first, PAIR)
+    return seq.withColumn("until_success", F.col("attempt_no") <= F.col("first_success"))
+
+
+def attempt_features(attempts: DataFrame, pass_mark: int = 90, method: str = "auto") -> DataFrame:
     """Seven features per (student_id, assignment_id):
 
     ``best_grade`` over all attempts; ``n_attempts``, the place of the first
@@ -42,7 +57,7 @@ def attempt_features(attempts: DataFrame, pass_mark: int = 90) -> DataFrame:
     attempt 2 even after the success, else ``first_grade``. Also ``attempts``,
     the number of attempts. The aggregate reuses the window's partitioning.
     """
-    seq = sequence_attempts(attempts, pass_mark)
+    seq = sequence_attempts(attempts, pass_mark, method)
     first = F.col("attempt_no") == 1
     at_success = F.col("attempt_no") == F.col("first_success")
     agg = seq.groupBy(*PAIR).agg(

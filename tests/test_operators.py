@@ -260,3 +260,20 @@ def test_least_squares_matches_numpy(spark):
     got = np.array(fit_linear_weights(df))
     want, *_ = np.linalg.lstsq(x, y, rcond=None)
     assert np.allclose(got, want, rtol=1e-6)
+
+
+def test_attempt_strategies_agree(spark):
+    rows = _attempt_rows(spark)
+    hot = spark.range(0, 400).select(
+        (F.col("id") + 1000).alias("line_no"), F.col("id").cast("string").alias("submission_id"),
+        F.lit("hot").alias("student_id"), F.lit("a1").alias("assignment_id"),
+        (F.lit(dt.datetime(2024, 1, 2)) + F.make_interval(mins=(F.col("id") % 37).cast("int"))).alias("submit_time"),
+        (F.col("id") * 7 % 101).cast("int").alias("grade"),
+    )
+    data = rows.unionByName(hot)
+    a = A.attempt_features(data, method="window").drop("attempts")
+    b = A.attempt_features(data, method="range").drop("attempts")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    sa = A.sequence_attempts(data, method="window").select("line_no", "attempt_no", "until_success")
+    sb = A.sequence_attempts(data, method="range").select("line_no", "attempt_no", "until_success")
+    assert sa.exceptAll(sb).count() == 0
