@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from rowsmith.operators import baskets as B
 from rowsmith.operators import similarity as S
 from rowsmith.plans import course as cr
-from rowsmith.plans.customers import frequent_customers as count_frequent
 from rowsmith.plans.similar_users import SimilarityPlan
 from rowsmith.session import apply_recommended_conf
 from rowsmith.sinks import store
