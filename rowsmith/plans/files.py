@@ -159,3 +159,107 @@ def fit_exam_rank_weights_job(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(fresh_dir(spark, "weights"), "weights")
     store_weights(spark, weights, out)
     return spark.read.parquet(out)
+
+
+# ------------------------------------------------- published results
+#
+# The jobs below write their result in the published text layout under a fresh
+# folder and return what is read back from it (or, where the text rounds
+# values, the exact rows the text was written from).
+
+def _split_last(line: str = "line"):
+    """(head, last field) of a tab-separated line; the head may hold tabs."""
+    return (F.regexp_extract(F.col(line), r"^(.*)\t([^\t]*)$", 1),
+            F.regexp_extract(F.col(line), r"^(.*)\t([^\t]*)$", 2))
+
+
+def write_cooccurrence(result: DataFrame, path: str) -> None:
+    """``item TAB confidence`` lines."""
+    write_tsv(result.select("item", "confidence"), path)
+
+
+def read_cooccurrence(spark: SparkSession, path: str) -> DataFrame:
+    head, last = _split_last()
+    return read_text_lines(spark, path).select(head.alias("item"), last.cast("double").alias("confidence"))
+
+
+def image_cooccurrence_published_job(spark: SparkSession, root: str) -> DataFrame:
+    from rowsmith.plans.cooccurrence import image_cooccurrence_job
+
+    out = fresh_dir(spark, "cooccurrence")
+    write_cooccurrence(image_cooccurrence_job(spark, root), out)
+    return read_cooccurrence(spark, out)
+
+
+def read_customer_report(spark: SparkSession, path: str) -> DataFrame:
+    parts = F.regexp_extract(F.col("line"), r"^([^\t]*)\t(.*)\t([^\t]*)$", 0)
+    return read_text_lines(spark, path).where(parts != "").select(
+        F.regexp_extract("line", r"^([^\t]*)\t(.*)\t([^\t]*)$", 1).cast("bigint").alias("cust_key"),
+        F.regexp_extract("line", r"^([^\t]*)\t(.*)\t([^\t]*)$", 2).alias("name"),
+        F.regexp_extract("line", r"^([^\t]*)\t(.*)\t([^\t]*)$", 3).cast("bigint").alias("n"),
+    )
+
+
+def frequent_customers_published_job(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_dir(spark, "frequent-customers")
+    write_customer_report(cu.frequent_customers_job(spark, root), out)
+    return read_customer_report(spark, out)
+
+
+def homework_profiles_published_job(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_dir(spark, "homework-profiles")
+    write_tsv(cr.homework_profiles_job(spark, root).select("student_id", "class_id", "features"), out)
+    return read_feature_table(read_text_lines(spark, out), ["student_id", "class_id"])
+
+
+def exam_ranking_published_job(spark: SparkSession, root: str) -> DataFrame:
+    from rowsmith.sources.tables import read_exam_ranking
+
+    out = fresh_dir(spark, "exam-ranking")
+    write_report(cr.exam_ranking_job(spark, root).select("position", "student_id", "class_id", "total"),
+                 out, [F.asc("position")])
+    return read_exam_ranking(read_text_lines(spark, out))
+
+
+def read_training_table(spark: SparkSession, path: str, width: int = 7) -> DataFrame:
+    f = F.split(F.col("line"), "\t", -1)
+    return read_text_lines(spark, path).select(f.alias("_f")).select(
+        F.get("_f", 0).alias("student_id"),
+        F.get("_f", 1).alias("class_id"),
+        F.transform(F.slice("_f", 3, width), lambda x: x.cast("double")).alias("features"),
+        F.get("_f", width + 2).cast("bigint").alias("position"),
+        F.get("_f", width + 3).try_cast("decimal(38,2)").alias("total"),
+    )
+
+
+def training_table_published_job(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_dir(spark, "training-table")
+    write_report(cr.training_table_job(spark, root), out, [F.desc("position")])
+    return read_training_table(spark, out)
+
+
+def submission_ranks_published_job(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_dir(spark, "submission-ranks")
+    write_rank_vectors(cr.submission_ranks_job(spark, root), out)
+    return read_rank_vectors(spark, out).withColumnRenamed("features", "ranks")
+
+
+def similar_users_published_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the five-decimal report and returns the exact rows it was
+    written from (stored as Parquet beside it)."""
+    out = fresh_dir(spark, "similar-users")
+    rows = os.path.join(out, "rows")
+    su.similar_users_job(spark, root).write.mode("overwrite").parquet(rows)
+    exact = spark.read.parquet(rows)
+    write_pairs_report(exact, os.path.join(out, "report"))
+    return exact
+
+
+def predicted_class_ranking_published_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes one ranking file per class and returns the rows behind them."""
+    out = fresh_dir(spark, "predicted-ranking")
+    rows = os.path.join(out, "rows")
+    cr.predicted_class_ranking_job(spark, root).write.mode("overwrite").parquet(rows)
+    exact = spark.read.parquet(rows)
+    write_class_rankings(exact, os.path.join(out, "classes"))
+    return exact
