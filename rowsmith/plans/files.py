@@ -32,10 +32,10 @@ SUBMISSION_KEY = ["submission_id"]
 
 # ------------------------------------------------------------ reports
 
-def write_customer_report(result: DataFrame, path: str) -> None:
+def write_customer_report(result: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """``cust_key TAB name TAB n`` lines, n descending, then key and name."""
     write_report(result.select("cust_key", "name", "n"), path,
-                 [F.desc("n"), F.asc("cust_key"), F.asc("name")])
+                 [F.desc("n"), F.asc("cust_key"), F.asc("name")], mode)
 
 
 def customer_report_file_job(spark: SparkSession, root: str) -> DataFrame:
@@ -44,13 +44,13 @@ def customer_report_file_job(spark: SparkSession, root: str) -> DataFrame:
     return read_lines_in_order(spark, out)
 
 
-def write_pairs_report(pairs: DataFrame, path: str) -> None:
+def write_pairs_report(pairs: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """``similarity TAB user_a TAB user_b`` with five decimals, best first."""
     line = F.concat_ws("\t", F.format_string("%.5f", "similarity"), "user_a", "user_b").alias("value")
     (
         pairs.orderBy(F.desc("similarity"), F.desc("user_a"), F.desc("user_b"))
         .select(line)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .text(path)
     )
 
@@ -73,9 +73,10 @@ def similar_pairs_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ rank vectors
 
-def write_rank_vectors(ranks: DataFrame, path: str) -> None:
-    """``student_id TAB assignment_id TAB r0 .. r6``; replaces the folder."""
-    write_tsv(ranks.select("student_id", "assignment_id", "ranks"), path)
+def write_rank_vectors(ranks: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """``student_id TAB assignment_id TAB r0 .. r6``; ``mode="overwrite"``
+    replaces an existing folder."""
+    write_tsv(ranks.select("student_id", "assignment_id", "ranks"), path, mode)
 
 
 def read_rank_vectors(spark: SparkSession, path: str) -> DataFrame:
@@ -86,15 +87,15 @@ def rank_vector_files_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "rank-vectors")
     ranks = cr.submission_ranks_job(spark, root)
     write_rank_vectors(ranks, out)
-    write_rank_vectors(ranks, out)
+    write_rank_vectors(ranks, out, mode="overwrite")  # the folder was made just above
     return read_rank_vectors(spark, out)
 
 
 # ------------------------------------------------------- class files
 
-def write_class_rankings(predicted: DataFrame, path: str) -> None:
+def write_class_rankings(predicted: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One file per class: its student ids, best first."""
-    write_group_lists(predicted, path, "class_id", "student_id", [F.asc("position")])
+    write_group_lists(predicted, path, "class_id", "student_id", [F.asc("position")], mode)
 
 
 def read_class_rankings(spark: SparkSession, path: str) -> DataFrame:
@@ -144,7 +145,7 @@ def compact_submission_files_job(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ weights
 
 def store_weights(spark: SparkSession, weights: list[float], path: str) -> None:
-    fit.weights_frame(spark, weights).coalesce(1).write.mode("overwrite").parquet(path)
+    fit.weights_frame(spark, weights).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def load_weights(spark: SparkSession, path: str) -> list[float]:
@@ -249,7 +250,7 @@ def similar_users_published_job(spark: SparkSession, root: str) -> DataFrame:
     written from (stored as Parquet beside it)."""
     out = fresh_dir(spark, "similar-users")
     rows = os.path.join(out, "rows")
-    su.similar_users_job(spark, root).write.mode("overwrite").parquet(rows)
+    su.similar_users_job(spark, root).write.parquet(rows)
     exact = spark.read.parquet(rows)
     write_pairs_report(exact, os.path.join(out, "report"))
     return exact
@@ -259,7 +260,7 @@ def predicted_class_ranking_published_job(spark: SparkSession, root: str) -> Dat
     """Writes one ranking file per class and returns the rows behind them."""
     out = fresh_dir(spark, "predicted-ranking")
     rows = os.path.join(out, "rows")
-    cr.predicted_class_ranking_job(spark, root).write.mode("overwrite").parquet(rows)
+    cr.predicted_class_ranking_job(spark, root).write.parquet(rows)
     exact = spark.read.parquet(rows)
     write_class_rankings(exact, os.path.join(out, "classes"))
     return exact

@@ -5,7 +5,8 @@ Steps run in order and each reads its inputs back from the folders of the
 steps before it, which also cuts the lineage. A step whose folder already
 holds a committed write (Spark's ``_SUCCESS`` marker) is skipped; any other
 folder is rewritten whole. A run stopped at any point and started again
-therefore ends with the same folders as an uninterrupted run.
+therefore ends with the same folders as an uninterrupted run. Only the step
+folders of this output root are ever replaced, and only when unfinished.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from rowsmith.sources.tables import read_exam_ranking, read_feature_table
 STEPS = ("submission_ranks", "homework_profiles", "exam_ranking", "training_table", "predicted_class_ranking")
 CLASS_FILES = "class_rankings"
 
+#: An unfinished step folder of this output root is rewritten whole.
+REDO = "overwrite"
+
 
 class StopRequested(RuntimeError):
     """Raised when a run is asked to stop after a given step."""
@@ -54,31 +58,31 @@ def run_term(
             raise StopRequested(step)
 
     if not _done(spark, path["submission_ranks"]):
-        write_rank_vectors(cr.submission_ranks(t.submissions, t.catalog()), path["submission_ranks"])
+        write_rank_vectors(cr.submission_ranks(t.submissions, t.catalog()), path["submission_ranks"], REDO)
     checkpoint("submission_ranks")
 
     if not _done(spark, path["homework_profiles"]):
         ranks = read_rank_vectors(spark, path["submission_ranks"]).withColumnRenamed("features", "ranks")
-        write_tsv(cr.homework_profiles(t.classes, t.homework, ranks), path["homework_profiles"])
+        write_tsv(cr.homework_profiles(t.classes, t.homework, ranks), path["homework_profiles"], REDO)
     checkpoint("homework_profiles")
 
     if not _done(spark, path["exam_ranking"]):
         ranking = cr.exam_ranking(t)
         write_report(ranking.select("position", "student_id", "class_id", "total"), path["exam_ranking"],
-                     [F.asc("position")])
+                     [F.asc("position")], REDO)
     checkpoint("exam_ranking")
 
     profiles = read_feature_table(read_text_lines(spark, path["homework_profiles"]), ["student_id", "class_id"])
     if not _done(spark, path["training_table"]):
         ranking = read_exam_ranking(read_text_lines(spark, path["exam_ranking"]))
         table = cr.training_table(profiles, ranking)
-        write_report(table, path["training_table"], [F.desc("position")])
+        write_report(table, path["training_table"], [F.desc("position")], REDO)
     checkpoint("training_table")
 
     if not _done(spark, path["predicted_class_ranking"], class_files):
         predicted = cr.predicted_class_ranking(profiles, t.classes, weights)
-        predicted.write.mode("overwrite").parquet(path["predicted_class_ranking"])
-        write_class_rankings(spark.read.parquet(path["predicted_class_ranking"]), class_files)
+        predicted.write.mode(REDO).parquet(path["predicted_class_ranking"])
+        write_class_rankings(spark.read.parquet(path["predicted_class_ranking"]), class_files, REDO)
     checkpoint("predicted_class_ranking")
 
     return spark.read.parquet(path["predicted_class_ranking"])

@@ -1,7 +1,7 @@
 """Tab-separated text outputs.
 
 * ``write_tsv``: headerless part files, one line per row; arrays are flattened
-  into fields; writing again replaces the folder.
+  into fields; with ``mode="overwrite"`` writing again replaces the folder.
 * ``write_report``: the same, but globally ordered: a range-partitioned sort
   writes part files whose name order is the row order.
 * ``write_group_lists``: one file per group value (``<group>=<value>/``).
@@ -32,22 +32,24 @@ def tsv_line(df: DataFrame) -> Column:
     return F.concat_ws("\t", *[_as_text(F.col(n), t) for n, t in df.dtypes]).alias("value")
 
 
-def write_tsv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with headerless tab-separated part files."""
-    df.select(tsv_line(df)).write.mode("overwrite").text(path)
+def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Headerless tab-separated part files under ``path``. An existing folder is
+    refused unless ``mode="overwrite"`` asks to replace it."""
+    df.select(tsv_line(df)).write.mode(mode).text(path)
 
 
-def write_lines(lines: DataFrame, path: str, order_by: Sequence[Column] | None = None) -> None:
+def write_lines(lines: DataFrame, path: str, order_by: Sequence[Column] | None = None,
+                mode: str = "errorifexists") -> None:
     """Write a one-column frame of lines; with ``order_by`` the part files, taken
     in name order, hold the lines in that order."""
     col = lines.columns[0]
     out = lines.orderBy(*order_by) if order_by else lines
-    out.select(F.col(col).alias("value")).write.mode("overwrite").text(path)
+    out.select(F.col(col).alias("value")).write.mode(mode).text(path)
 
 
-def write_report(df: DataFrame, path: str, order_by: Sequence[Column]) -> None:
+def write_report(df: DataFrame, path: str, order_by: Sequence[Column], mode: str = "errorifexists") -> None:
     """Ordered tab-separated report of ``df`` in ``order_by`` order."""
-    df.orderBy(*order_by).select(tsv_line(df)).write.mode("overwrite").text(path)
+    df.orderBy(*order_by).select(tsv_line(df)).write.mode(mode).text(path)
 
 
 def _line_order(df: DataFrame) -> list[Column]:
@@ -78,7 +80,8 @@ def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     return indexed.select("line_index", F.col("value").alias("line"))
 
 
-def write_group_lists(df: DataFrame, path: str, group: str, value: str, order_by: Sequence[Column]) -> None:
+def write_group_lists(df: DataFrame, path: str, group: str, value: str, order_by: Sequence[Column],
+                      mode: str = "errorifexists") -> None:
     """One file per value of ``group`` holding ``value`` one per line, in
     ``order_by`` order. All rows of a group go to one task, which writes the
     group's single file."""
@@ -86,7 +89,7 @@ def write_group_lists(df: DataFrame, path: str, group: str, value: str, order_by
         df.repartition(F.col(group))
         .sortWithinPartitions(F.col(group), *order_by)
         .select(F.col(group), F.col(value).cast("string").alias("value"))
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy(group)
         .text(path)
     )

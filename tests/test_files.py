@@ -31,7 +31,7 @@ def test_rank_vectors_round_trip_and_replace(spark):
     )
     out = fresh_dir(spark, "t-ranks")
     FI.write_rank_vectors(ranks.limit(1), out)
-    FI.write_rank_vectors(ranks, out)
+    FI.write_rank_vectors(ranks, out, mode="overwrite")
     back = FI.read_rank_vectors(spark, out)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, ranks.collect()))
 
