@@ -35,6 +35,16 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 _ID_BYTES = 4
 _MAX_WORDS = 1_000_000
+_PART_BYTES = 1 << 20
+
+
+def _parts(raw: bytes) -> Iterator[bytes]:
+    """``raw`` in parts of about ``_PART_BYTES`` that end at spaces, so that few words are held at once."""
+    at = 0
+    while at < len(raw):
+        end = raw.find(b" ", at + _PART_BYTES)
+        yield raw[at : end if end >= 0 else len(raw)]
+        at = end if end >= 0 else len(raw)
 
 
 class WordTokens:
@@ -63,16 +73,20 @@ class WordTokens:
         for word, (body, end) in parts.items():
             self.known[word] = self.known[body] + self.known[end]
 
-    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, text: str) -> bytes:
+        raw = text.encode()
+        if b"<|" not in raw:  # special tokens such as <|endoftext|> are told by their case
+            raw = raw.lower()
+        return b"".join(self._encode_part(part) for part in _parts(raw))
+
+    def _encode_part(self, raw: bytes) -> bytes:
         if len(self.known) > _MAX_WORDS:
             self.known.clear()
-        # special tokens such as <|endoftext|> are told by their case
-        split = [(raw if b"<|" in raw else raw.lower()).split() for raw in map(str.encode, texts)]
-        missing = set().union(*split) - self.known.keys()
+        words = raw.split()
+        missing = set(words) - self.known.keys()
         if missing:
             self._learn(missing)
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -160,8 +174,8 @@ def pack_documents(
 
         for documents in batches:
             rows = []
-            for doc_id, ids in zip(documents["doc_id"].to_pylist(), encoder.encode_all(documents["text"].to_pylist())):
-                rows += bins.add(doc_id, ids + end)
+            for doc_id, text in zip(documents["doc_id"], documents["text"]):
+                rows += bins.add(doc_id.as_py(), encoder.encode(text.as_py()) + end)
             yield batch(rows)
         yield batch(list(bins.finish()))
 

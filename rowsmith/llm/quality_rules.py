@@ -88,10 +88,11 @@ def text_measures(text: Column) -> Column:
     (capitals, digits, marks, symbols, white space, all else) and ``common``
     (each common word, all other words)."""
     text = F.coalesce(text, F.lit(""))
-    n_chars, n_symbols = F.length(text), F.length(text) - _without(text, _SYMBOLS)
-    word_chars = _without(text, _SPACES)
-    runs = [n_chars - F.length(F.regexp_replace(text, found, "")) for found in (r"\p{Lu}+", r"\p{N}+", r"[.,;:!?'\"()-]+")]
-    shown = [*runs, n_symbols, n_chars - word_chars]
+    # characters in all, and without each class
+    lengths = F.array(
+        F.length(text), *[F.length(F.regexp_replace(text, found, "")) for found in (r"\p{Lu}+", r"\p{N}+", r"[.,;:!?'\"()-]+")],
+        _without(text, _SYMBOLS), _without(text, _SPACES),
+    )
 
     def counts(words: Column) -> Column:
         common = lambda found: F.array(*[F.size(found) - F.size(F.array_remove(found, w)) for w in COMMON_WORDS], F.size(words) - F.size(found))
@@ -101,12 +102,15 @@ def text_measures(text: Column) -> Column:
             _let(F.filter(words, lambda w: w.isin(*COMMON_WORDS)), common).alias("common"),
         )
 
-    of_words = _let(text_words(text), counts)
-    return F.struct(
-        of_words.alias("words"), word_chars.cast("long").alias("word_chars"), n_symbols.cast("long").alias("n_symbols"),
-        repeated_lines(text).cast("long").alias("n_dup_lines"),
-        F.array(*shown, n_chars - reduce(Column.__add__, shown)).alias("classes"),
-    )
+    def described(n: Column) -> Column:
+        found = [n[0] - n[i] for i in range(1, 6)]
+        return F.struct(
+            _let(text_words(text), counts).alias("words"), n[5].cast("long").alias("word_chars"),
+            found[3].cast("long").alias("n_symbols"), repeated_lines(text).cast("long").alias("n_dup_lines"),
+            F.array(*found, n[0] - reduce(Column.__add__, found)).alias("classes"),
+        )
+
+    return _let(lengths, described)
 
 
 def _total(values: Column) -> Column:
@@ -138,20 +142,31 @@ def language_references(measured: DataFrame) -> DataFrame:
     ).select("of_lang", shares(F.col("classes")).alias("lang_classes"), shares(F.col("common")).alias("lang_common"))
 
 
-def _judged(measured: DataFrame, references: DataFrame) -> DataFrame:
-    """Add base_failed, class_distance, common_distance and kept to rows with lang and m."""
-    n_words, n_repeat = F.col("m.words.n_words"), F.col("m.words.n_repeat_words")
-    return (
-        measured.join(references, F.col("lang").eqNullSafe(F.col("of_lang")))
-        .withColumn("base_failed", (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words))
-        .withColumn("class_distance", jensen_shannon(shares(F.col("m.classes")), F.col("lang_classes")))
-        .withColumn("common_distance", jensen_shannon(shares(F.col("m.words.common")), F.col("lang_common")))
-        .withColumn("kept", ~F.col("base_failed") & (
-            (n_words < MIN_COMPARED_WORDS)
-            | (F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("common_distance") <= MAX_COMMON_WORD_DISTANCE)
-        ))
+def _judgement(m: Column) -> Column:
+    """Struct of base_failed, kept and both distances for measures ``m``, in a row
+    that also has the language's lang_classes and lang_common."""
+    n_words = m["words"]["n_words"]
+    failed = (n_words < MIN_WORDS) | (100 * m["words"]["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+    distances = F.struct(
+        jensen_shannon(shares(m["classes"]), F.col("lang_classes")).alias("class_distance"),
+        jensen_shannon(shares(m["words"]["common"]), F.col("lang_common")).alias("common_distance"),
     )
 
+    def judged(d: Column) -> Column:
+        close = (d["class_distance"] <= MAX_CLASS_DISTANCE) & (d["common_distance"] <= MAX_COMMON_WORD_DISTANCE)
+        return F.struct(
+            failed.alias("base_failed"), (~failed & ((n_words < MIN_COMPARED_WORDS) | close)).alias("kept"),
+            d["class_distance"].alias("class_distance"), d["common_distance"].alias("common_distance"),
+        )
+
+    return _let(distances, judged)
+
+
+def _measured(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    return stored(docs.select(
+        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text_measures(F.col(text_col)).alias("m")
+    ), "text-measures")
+
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``(<id_col>, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -159,22 +174,21 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     A null text counts as empty, a null language is a language of its own. Rows
     may repeat; other columns of ``docs`` are left out."""
-    measured = stored(docs.select(
-        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text_measures(F.col(text_col)).alias("m")
-    ), "text-measures")
-    return _judged(measured, language_references(measured)).select(
+    measured = _measured(docs, id_col, text_col, lang_col)
+    judged = measured.join(language_references(measured), F.col("lang").eqNullSafe(F.col("of_lang")))
+    return judged.withColumn("judgement", _judgement(F.col("m"))).select(
         F.col("id").alias(id_col), "m.words.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines",
-        "m.words.n_repeat_words", "base_failed", "kept", "class_distance", "common_distance",
+        "m.words.n_repeat_words", "judgement.*",
     )
 
 
 def drop_low_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns."""
-    measured = docs.select(
-        F.struct(*docs.columns).alias("row"), F.col(lang_col).alias("lang"), text_measures(F.col(text_col)).alias("m")
-    )
-    references = stored(language_references(measured.select("lang", "m")), "language-references")
-    return _judged(measured, references).where("kept").select("row.*")
+    references = stored(language_references(_measured(docs, lang_col, text_col, lang_col)), "language-references")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    # one expression over both sides of the join, so that a text is measured once
+    kept = _let(text_measures(F.col("text")), lambda m: _judgement(m)["kept"])
+    return rows.join(references, F.col("lang").eqNullSafe(F.col("of_lang"))).where(kept).select("row.*")
 
 
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
