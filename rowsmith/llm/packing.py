@@ -67,7 +67,7 @@ class WordTokens:
             body = word.rstrip(b".,;:!?%&#$*")
             if body and len(body) < len(word) and body.decode()[-1].isalpha():
                 parts[word] = body, word[len(body):]
-        new = list({p for word in words for p in parts.get(word, (word,))} - self.known.keys())
+        new = list({p for word in words for p in parts.get(word, (word,))}.difference(self.known))
         for word, encoding in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
             self.known[word] = np.array(encoding.ids, "<u4").tobytes()
         for word, (body, end) in parts.items():
@@ -83,7 +83,7 @@ class WordTokens:
         if len(self.known) > _MAX_WORDS:
             self.known.clear()
         words = raw.split()
-        missing = set(words) - self.known.keys()
+        missing = set(words).difference(self.known)
         if missing:
             self._learn(missing)
         return b"".join(map(self.known.__getitem__, words))
