@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsmith.session import stored
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 #: Largest group that ``method="auto"`` lets one task sort with a window.
@@ -67,7 +69,7 @@ def ordinal_position(
     ``order_by`` must be a total order (end it with a unique column) so that the
     result does not depend on partitioning or arrival order. ``method="auto"``
     measures the largest group first and picks ``window`` or ``range``. Rows
-    with a NULL group key are dropped by the ``range`` strategy.
+    with a NULL group key form a group of their own.
     """
     group_by = list(group_by)
     if method == "auto":
@@ -81,11 +83,12 @@ def ordinal_position(
     tagged = df.orderBy(*[F.col(g) for g in group_by], *order_by).withColumn(
         "_rid", F.monotonically_increasing_id()
     )
-    tagged = tagged.select(
+    # the sorted rows are stored: sorted a second time, they could be cut at other places
+    tagged = stored(tagged.select(
         "*",
         F.shiftright("_rid", _LOCAL_BITS).alias("_part"),
         F.col("_rid").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_local"),
-    ).drop("_rid")
+    ).drop("_rid"), "sorted-rows")
     stats = tagged.groupBy("_part", *group_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
     )
@@ -93,15 +96,16 @@ def ordinal_position(
         Window.unboundedPreceding, -1
     ) if group_by else Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
-        "_part",
-        *group_by,
+        F.col("_part").alias("_of_part"),
+        *[F.col(g).alias(f"_of_{g}") for g in group_by],
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
+    same = [F.col(c).eqNullSafe(F.col(f"_of{c if c == '_part' else '_' + c}")) for c in ["_part", *group_by]]
     return (
-        tagged.join(offsets, ["_part", *group_by])
+        tagged.join(offsets, same)
         .withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first")).cast("bigint"))
-        .drop("_part", "_local", "_first", "_offset")
+        .drop("_part", "_local", "_first", "_offset", "_of_part", *[f"_of_{g}" for g in group_by])
     )
 
 

@@ -15,7 +15,7 @@ from rowsmith.plans import course as cr
 from rowsmith.plans import customers as cu
 from rowsmith.plans import inputs
 from rowsmith.plans import similar_users as su
-from rowsmith.session import fresh_dir
+from rowsmith.session import fresh_dir, stored
 from rowsmith.sinks import store
 from rowsmith.sinks.text import (
     read_group_lists,
@@ -168,43 +168,23 @@ def fit_exam_rank_weights_job(spark: SparkSession, root: str) -> DataFrame:
 # folder and return what is read back from it (or, where the text rounds
 # values, the exact rows the text was written from).
 
-def _split_last(line: str = "line"):
-    """(head, last field) of a tab-separated line; the head may hold tabs."""
-    return (F.regexp_extract(F.col(line), r"^(.*)\t([^\t]*)$", 1),
-            F.regexp_extract(F.col(line), r"^(.*)\t([^\t]*)$", 2))
-
-
 def write_cooccurrence(result: DataFrame, path: str) -> None:
     """``item TAB confidence`` lines."""
     write_tsv(result.select("item", "confidence"), path)
 
 
-def read_cooccurrence(spark: SparkSession, path: str) -> DataFrame:
-    head, last = _split_last()
-    return read_text_lines(spark, path).select(head.alias("item"), last.cast("double").alias("confidence"))
-
-
 def image_cooccurrence_published_job(spark: SparkSession, root: str) -> DataFrame:
     from rowsmith.plans.cooccurrence import image_cooccurrence_job
 
-    out = fresh_dir(spark, "cooccurrence")
-    write_cooccurrence(image_cooccurrence_job(spark, root), out)
-    return read_cooccurrence(spark, out)
-
-
-def read_customer_report(spark: SparkSession, path: str) -> DataFrame:
-    parts = F.regexp_extract(F.col("line"), r"^([^\t]*)\t(.*)\t([^\t]*)$", 0)
-    return read_text_lines(spark, path).where(parts != "").select(
-        F.regexp_extract("line", r"^([^\t]*)\t(.*)\t([^\t]*)$", 1).cast("bigint").alias("cust_key"),
-        F.regexp_extract("line", r"^([^\t]*)\t(.*)\t([^\t]*)$", 2).alias("name"),
-        F.regexp_extract("line", r"^([^\t]*)\t(.*)\t([^\t]*)$", 3).cast("bigint").alias("n"),
-    )
+    exact = stored(image_cooccurrence_job(spark, root), "cooccurrence-rows")
+    write_cooccurrence(exact, fresh_dir(spark, "cooccurrence"))
+    return exact
 
 
 def frequent_customers_published_job(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_dir(spark, "frequent-customers")
-    write_customer_report(cu.frequent_customers_job(spark, root), out)
-    return read_customer_report(spark, out)
+    exact = stored(cu.frequent_customers_job(spark, root), "frequent-customer-rows")
+    write_customer_report(exact, fresh_dir(spark, "frequent-customers"))
+    return exact
 
 
 def homework_profiles_published_job(spark: SparkSession, root: str) -> DataFrame:

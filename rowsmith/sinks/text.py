@@ -64,7 +64,7 @@ def _line_order(df: DataFrame) -> list[Column]:
 
 def _scan_lines(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.text(path).select(
+    return reader.text(path, lineSep="\n").select(
         "*",
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -113,4 +113,4 @@ def split_fields(lines: DataFrame, col: str = "line") -> DataFrame:
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines under ``path`` as ``line`` (order not kept)."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))

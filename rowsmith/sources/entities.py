@@ -16,11 +16,11 @@ from rowsmith.functions.scalar import coerce_int, parse_offset_timestamp, strip_
 
 
 def read_entity_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``: ``file_name`` (base name, decoded) and
-    ``body``. Many small files are better compacted to Parquet once."""
-    return spark.read.text(path, wholetext=True).select(
-        F.url_decode(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("value").alias("body"),
+    """One row per file under ``path``: ``file_name`` (base name as written) and
+    ``body``, read as UTF-8. Spark's readers pass over files without a byte. Many
+    small files are better compacted to Parquet once."""
+    return spark.read.format("binaryFile").load(path).select(
+        F.substring_index("path", "/", -1).alias("file_name"), F.decode("content", "UTF-8").alias("body")
     )
 
 

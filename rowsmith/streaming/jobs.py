@@ -14,6 +14,7 @@ from rowsmith.plans import course as cr
 from rowsmith.plans.similar_users import SimilarityPlan
 from rowsmith.session import apply_recommended_conf
 from rowsmith.sinks import store
+from rowsmith.sinks.fs import exists
 from rowsmith.sources import lines as L
 from rowsmith.sources.lines import read_order_records
 
@@ -42,10 +43,9 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 def _batches_upto(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
     """Rows of all batch folders up to ``batch_id`` (partition pruning on ``batch``)."""
-    try:
-        df = spark.read.schema(f"{schema}, batch bigint").parquet(root)
-    except Exception:
+    if not exists(spark, root):
         return spark.createDataFrame([], schema)
+    df = spark.read.schema(f"{schema}, batch bigint").parquet(root)
     return df.where(F.col("batch") <= batch_id).drop("batch")
 
 
