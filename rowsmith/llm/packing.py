@@ -57,6 +57,8 @@ class WordTokens:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark's tasks use every core already; more threads would only wait for each other
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
