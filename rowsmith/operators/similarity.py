@@ -9,6 +9,9 @@ where a result needs them, so a crowd of identical crawlers costs one set.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ N_HASHES = 100
 ROWS_PER_BAND = 20
 MIN_ITEMS = 11
 IDENTICAL_SCORE = -1.0
+#: Sets of one bucket that a task compares with as many others.
+BLOCK_SETS = 2000
+#: Band widths that the recall report compares; each divides the signature evenly.
+BAND_WIDTHS = (1, 2, 4, 5, 10, 20, 25, 50, 100)
 
 
 def hash_params(n: int = N_HASHES, modulus: int = MODULUS) -> list[tuple[int, int]]:
@@ -111,26 +118,43 @@ def lsh_bands(signatures: DataFrame, key: str, rows: int = ROWS_PER_BAND) -> Dat
     """Cut signatures into consecutive bands of ``rows`` slots; each band key is
     the sorted set of distinct values in the band, so order and repeats inside a
     band are ignored. Columns: key, band, band_key."""
-    n_bands_expr = F.floor(F.size("signature") / rows)
-    bands = F.transform(
-        F.sequence(F.lit(0), (n_bands_expr - 1).cast("int")),
-        lambda b: F.struct(
-            b.alias("band"),
-            F.array_sort(F.array_distinct(F.slice("signature", b * rows + 1, rows))).alias("band_key"),
-        ),
+    bands = signatures.select(key, F.posexplode(band_keys(F.col("signature"), rows)).alias("band", "band_key"))
+    return bands.select(key, F.col("band").cast("int"), "band_key")
+
+
+def band_keys(signature: Column, rows: int) -> Column:
+    """The keys of a signature's bands of ``rows`` slots, in band order."""
+    return F.transform(
+        F.sequence(F.lit(0), (F.floor(F.size(signature) / rows) - 1).cast("int")),
+        lambda b: F.array_sort(F.array_distinct(F.slice(signature, b * rows + 1, rows))),
     )
-    return signatures.select(key, F.inline(bands)).select(key, F.col("band").cast("int"), "band_key")
 
 
-def candidate_set_pairs(set_bands: DataFrame) -> DataFrame:
+def candidate_set_pairs(set_bands: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
     """Distinct pairs of distinct sets sharing a bucket (equal band and key):
-    set_a < set_b, n_shared_bands."""
-    a = set_bands.select(F.col("set_id").alias("set_a"), "band", "band_key")
-    b = set_bands.select(F.col("set_id").alias("set_b"), "band", "band_key")
+    set_a < set_b, n_shared_bands.
+
+    A bucket's sets are dealt into blocks of about ``block_sets``, and each pair of
+    blocks is joined under a key of its own, so a large bucket is spread over many
+    tasks. Buckets with one set leave before the join."""
+    bucket = ["band", "band_key"]
+    sizes = set_bands.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    blocks = F.ceil(F.col("_n") / block_sets).cast("int")
+    dealt = set_bands.join(sizes, bucket).select(
+        "set_id", *bucket, blocks.alias("_blocks"), F.pmod(F.xxhash64("set_id"), blocks).cast("int").alias("_block")
+    )
+    a = dealt.select(
+        F.col("set_id").alias("_sa"), *bucket, F.col("_block").alias("_i"),
+        F.explode(F.sequence("_block", F.col("_blocks") - 1)).alias("_j"),
+    )
+    b = dealt.select(
+        F.col("set_id").alias("_sb"), *bucket, F.explode(F.sequence(F.lit(0), "_block")).alias("_i"),
+        F.col("_block").alias("_j"),
+    )
     return (
-        a.join(b, ["band", "band_key"])
-        .where(F.col("set_a") < F.col("set_b"))
-        .groupBy("set_a", "set_b")
+        a.join(b, [*bucket, "_i", "_j"])
+        .where((F.col("_i") < F.col("_j")) | (F.col("_sa") < F.col("_sb")))
+        .groupBy(F.least("_sa", "_sb").alias("set_a"), F.greatest("_sa", "_sb").alias("set_b"))
         .agg(F.count(F.lit(1)).cast("int").alias("n_shared_bands"))
     )
 
@@ -198,6 +222,33 @@ def candidate_jaccard(scored_set_pairs: DataFrame, members: DataFrame) -> DataFr
     return cross.unionByName(same)
 
 
+def _members_by_place(members: DataFrame, n: int) -> DataFrame:
+    """The ``n`` members of each set with the largest ids: set_id, user_id, place (from 1)."""
+    largest_first = Window.partitionBy("set_id").orderBy(F.desc("user_id"))
+    return members.select("set_id", "user_id", F.row_number().over(largest_first).alias("place")).where(F.col("place") <= n)
+
+
+def _top_pairs_between_sets(set_pairs: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The user pairs of each set pair that can be among its ``k`` largest. A pair
+    whose members hold places i and j is below the i*j - 1 pairs of larger members."""
+    largest = _members_by_place(members, k)
+    a = largest.select(F.col("set_id").alias("set_a"), F.col("user_id").alias("_ua"), F.col("place").alias("_i"))
+    b = largest.select(F.col("set_id").alias("set_b"), F.col("user_id").alias("_ub"), F.col("place").alias("_j"))
+    joined = set_pairs.join(a, "set_a").join(b, "set_b").where(F.col("_i") * F.col("_j") <= k)
+    return joined.select(*_ordered_pair(F.col("_ua"), F.col("_ub")), "similarity")
+
+
+def _top_pairs_within_sets(members: DataFrame, k: int) -> DataFrame:
+    """The ``k`` largest pairs of users with equal sets, for each set. They lie among
+    the n members with the largest ids, n(n-1)/2 being ``k`` or just above."""
+    largest = _members_by_place(members, math.ceil((1 + math.sqrt(1 + 8 * k)) / 2))
+    a = largest.select("set_id", F.col("user_id").alias("user_a"))
+    b = largest.select("set_id", F.col("user_id").alias("user_b"))
+    return a.join(b, "set_id").where(F.col("user_a") < F.col("user_b")).select(
+        "user_a", "user_b", F.lit(IDENTICAL_SCORE).alias("similarity")
+    )
+
+
 def top_user_pairs(
     scored_set_pairs: DataFrame, members: DataFrame, k: int = 1000, include_identical: bool = True
 ) -> DataFrame:
@@ -208,7 +259,8 @@ def top_user_pairs(
     Set pairs are expanded to user pairs only down to the similarity at which
     the running count of user pairs first reaches ``k``; that cut is computed
     from at most ``k`` set pairs, so a huge group below the cut is never
-    expanded. Columns: similarity, user_a, user_b.
+    expanded. Of the sets above it, only members whose ids are large enough for
+    the top ``k`` are paired. Columns: similarity, user_a, user_b.
     """
     weights = scored_set_pairs.select(
         "set_a", "set_b", "similarity", (F.col("size_a") * F.col("size_b")).alias("_pairs")
@@ -235,13 +287,10 @@ def top_user_pairs(
     cut = running.where(F.col("_cum") >= k).agg(F.max("similarity"))
     kept = weights.where(F.col("similarity") >= F.coalesce(cut.scalar(), F.lit(-10.0)))
     cross = kept.where(F.col("set_a") != F.col("set_b"))
-    users = expand_set_pairs(cross, members, ["similarity"])
+    users = _top_pairs_between_sets(cross, members, k)
     if include_identical:
         same_sets = kept.where(F.col("set_a") == F.col("set_b")).select(F.col("set_a").alias("set_id"))
-        same = identical_user_pairs(
-            members.join(same_sets, "set_id", "left_semi")
-        ).withColumn("similarity", F.lit(IDENTICAL_SCORE))
-        users = users.unionByName(same)
+        users = users.unionByName(_top_pairs_within_sets(members.join(same_sets, "set_id", "left_semi"), k))
     return users.orderBy(F.desc("similarity"), F.desc("user_a"), F.desc("user_b")).limit(k).select(
         "similarity", "user_a", "user_b"
     )
@@ -334,7 +383,7 @@ def exact_top_user_pairs(dsets: DataFrame, members: DataFrame, k: int, first_thr
     t = max(float(first_threshold), 0.0)
     dsets = dsets.checkpoint()
     while True:
-        pairs = exact_similar_set_pairs(dsets, t)
+        pairs = exact_similar_set_pairs(dsets, t).checkpoint()
         n_user_pairs = pairs.agg(F.sum(F.col("size_a") * F.col("size_b"))).first()[0] or 0
         if n_user_pairs >= k or t == 0.0:
             return top_user_pairs(pairs, members, k, include_identical=False)
@@ -354,3 +403,40 @@ def kth_candidate_similarity(scored_set_pairs: DataFrame, k: int) -> float:
     )
     value = running.where(F.col("_cum") >= k).agg(F.max("similarity")).first()[0]
     return float(value) if value is not None else 0.0
+
+
+# ------------------------------------------------------------ LSH tuning
+
+def lsh_recall(
+    dsets: DataFrame, signatures: DataFrame, threshold: float = 0.5, widths: Sequence[int] = BAND_WIDTHS
+) -> DataFrame:
+    """How many of the truly similar user pairs share a bucket, for each band width.
+
+    All pairs of unequal sets with Jaccard at least ``threshold`` are counted, in
+    steps of five percent. ``bucket_pairs`` is the width's cost: the user pairs of
+    all its buckets. Columns: rows_per_band, from_percent, n_pairs, n_found,
+    recall, bucket_pairs."""
+    of = lambda side: signatures.select(F.col("set_id").alias(f"set_{side}"), F.col("signature").alias(f"_{side}"))
+    pairs = exact_similar_set_pairs(dsets, threshold).join(of("a"), "set_a").join(of("b"), "set_b")
+    meets = lambda width: F.exists(
+        F.zip_with(band_keys(F.col("_a"), width), band_keys(F.col("_b"), width), lambda x, y: x == y), lambda same: same
+    )
+    found = F.array(*[F.struct(F.lit(w).alias("rows_per_band"), meets(w).alias("found")) for w in widths])
+    n_users = F.col("size_a") * F.col("size_b")
+    recall = (
+        pairs.select(n_users.alias("n"), F.expr("cast(5 * (20 * n_common div n_union) as int)").alias("from_percent"), F.inline(found))
+        .groupBy("rows_per_band", "from_percent")
+        .agg(F.sum("n").alias("n_pairs"), F.sum(F.when(F.col("found"), F.col("n")).otherwise(0)).alias("n_found"))
+    )
+    keys = F.concat(*[
+        F.transform(band_keys(F.col("signature"), w), lambda key, band: F.struct(F.lit(w).alias("rows_per_band"), band.alias("band"), key.alias("key")))
+        for w in widths
+    ])
+    costs = (
+        signatures.join(dsets.select("set_id", "set_size"), "set_id").select("set_size", F.inline(keys))
+        .groupBy("rows_per_band", "band", "key").agg(F.sum("set_size").alias("m"))
+        .groupBy("rows_per_band").agg(F.sum(F.expr("m * (m - 1) div 2")).alias("bucket_pairs"))
+    )
+    return recall.join(costs, "rows_per_band").select(
+        "rows_per_band", "from_percent", "n_pairs", "n_found", (F.col("n_found") / F.col("n_pairs")).alias("recall"), "bucket_pairs"
+    )

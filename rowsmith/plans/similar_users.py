@@ -12,6 +12,7 @@ from rowsmith.operators import similarity as S
 from rowsmith.operators.components import connected_components
 from rowsmith.plans import inputs
 from rowsmith.plans.sql_common import REQUESTS_CTE, with_ctes
+from rowsmith.session import stored
 
 
 @dataclass
@@ -171,6 +172,11 @@ def near_duplicate_user_groups_job(spark, root):
     return plan_from_tables(spark, root).groups()
 
 
+def lsh_recall_report_job(spark, root):
+    plan = plan_from_tables(spark, root)
+    return S.lsh_recall(plan.dsets, stored(plan.signatures, "signatures"))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 READ_REQUEST_URLS_SQL = with_ctes(REQUESTS_CTE) + "SELECT * FROM request_urls"
@@ -252,3 +258,35 @@ SELECT s.user_id, g.group_id, g.group_size, s.n_urls
 FROM user_sets s JOIN (SELECT url_ids, min(user_id) AS group_id, count(*) AS group_size
                        FROM user_sets GROUP BY url_ids HAVING count(*) >= 2) g
   ON s.url_ids = g.url_ids"""
+
+LSH_RECALL_REPORT_SQL = with_ctes(REQUESTS_CTE, _LSH_CTE) + """
+, visits AS (SELECT s.user_id, x.url_id FROM user_sets s, unnest(s.url_ids) AS x(url_id)),
+overlap AS (
+  SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_common
+  FROM visits a JOIN visits b ON a.url_id = b.url_id AND a.user_id < b.user_id
+  GROUP BY a.user_id, b.user_id
+),
+close_pairs AS (
+  SELECT user_a, user_b, CAST(5 * (20 * n_common // (sa.n_urls + sb.n_urls - n_common)) AS INTEGER) AS from_percent
+  FROM overlap o JOIN user_sets sa ON o.user_a = sa.user_id JOIN user_sets sb ON o.user_b = sb.user_id
+  WHERE sa.url_ids <> sb.url_ids AND 2 * n_common >= sa.n_urls + sb.n_urls - n_common
+),
+width_bands AS (
+  SELECT user_id, w.r, k, list_sort(list_distinct(signature[w.r * k + 1: w.r * k + w.r])) AS band_key
+  FROM signatures, (SELECT unnest([1, 2, 4, 5, 10, 20, 25, 50, 100]) AS r) w, range(100) t(k)
+  WHERE k < 100 // w.r
+),
+found AS (
+  SELECT DISTINCT a.r, c.user_a, c.user_b
+  FROM close_pairs c JOIN width_bands a ON a.user_id = c.user_a
+  JOIN width_bands b ON b.user_id = c.user_b AND a.r = b.r AND a.k = b.k AND a.band_key = b.band_key
+),
+costs AS (
+  SELECT r, CAST(sum(m * (m - 1) // 2) AS BIGINT) AS bucket_pairs
+  FROM (SELECT r, k, band_key, count(*) AS m FROM width_bands GROUP BY r, k, band_key) GROUP BY r
+)
+SELECT costs.r AS rows_per_band, c.from_percent, count(*) AS n_pairs, count(f.user_a) AS n_found,
+       count(f.user_a) / count(*) AS recall, costs.bucket_pairs
+FROM close_pairs c CROSS JOIN costs
+LEFT JOIN found f ON f.r = costs.r AND f.user_a = c.user_a AND f.user_b = c.user_b
+GROUP BY costs.r, c.from_percent, costs.bucket_pairs"""

@@ -58,7 +58,7 @@ def test_jaccard_identical_and_size_limit(spark):
     assert got[("10", "9")] == pytest.approx(19 / 21)
     assert got[("11", "9")] == -1.0
     top = S.top_user_pairs(scored, members, k=2).collect()
-    assert [(r.user_a, r.user_b) for r in top][0] == ("10", "9") or top[0].similarity >= top[1].similarity
+    assert [(r.user_a, r.user_b) for r in top] == [("10", "9"), ("10", "11")]
 
 
 def _brute_top(sets, k):
@@ -97,6 +97,31 @@ def test_top_pairs_match_brute_force_when_every_pair_is_a_candidate(spark):
         assert got == want
 
 
+def test_top_pairs_of_a_crowd_of_equal_users(spark):
+    """100,000 equal users have 5 * 10**9 pairs; only the largest ids are paired."""
+    crowd = spark.range(100_000).select(
+        F.format_string("u%06d", "id").alias("user_id"), F.lit("u000000").alias("set_id"),
+        F.lit(100_000).cast("bigint").alias("set_size"), F.lit(20).alias("n_urls"),
+    )
+    members = crowd.unionByName(spark.createDataFrame([("near", "near", 1, 20)], "user_id string, set_id string, set_size bigint, n_urls int"))
+    scored = spark.createDataFrame([("near", "u000000", 0.9, 1, 100_000)],
+                                   "set_a string, set_b string, similarity double, size_a bigint, size_b bigint")
+    got = [tuple(r) for r in S.top_user_pairs(scored.limit(0), members, k=10).collect()]
+    ids = [f"u{i:06d}" for i in range(99_990, 100_000)]
+    assert got == [(-1.0, a, b) for a, b in sorted(itertools.combinations(ids, 2), reverse=True)[:10]]
+    got = [tuple(r) for r in S.top_user_pairs(scored, members, k=10).collect()]
+    assert got == [(0.9, "near", u) for u in reversed(ids)]
+
+
+def test_large_buckets_are_joined_in_blocks(spark):
+    bands = spark.createDataFrame(
+        [(f"s{i}", band, [i % 3 if band else 0]) for i in range(60) for band in (0, 1)], "set_id string, band int, band_key array<bigint>"
+    )
+    got = {(r.set_a, r.set_b): r.n_shared_bands for r in S.candidate_set_pairs(bands, block_sets=7).collect()}
+    want = {tuple(sorted((f"s{i}", f"s{j}"))): 1 + (i % 3 == j % 3) for i, j in itertools.combinations(range(60), 2)}
+    assert got == want
+
+
 def test_lsh_pairs_subset_of_all_pairs_and_identical_always_candidates(spark):
     rng = random.Random(5)
     sets = {str(u): rng.sample(range(200), 30) for u in range(20)}
