@@ -82,6 +82,25 @@ def front_page_anchors(n: int = 40, pattern: str = "primary-news-{}.jpg") -> lis
     return [pattern.format(k) for k in range(1, n + 1)]
 
 
+def hot_client_baskets(parsed_log: DataFrame, min_percent: int = 1, marker: str = ".jpg") -> DataFrame:
+    """Clients holding at least ``min_percent`` of all log lines, with the size of
+    their baskets. Lines are counted by client and item first, so a hot client's
+    lines are merged before the shuffle. Columns: client, n_lines, line_share,
+    n_requests, n_items, item_bytes."""
+    item = F.when(F.col("is_get_or_post") & F.col("file_name").contains(marker), F.col("file_name"))
+    counted = parsed_log.groupBy("client", item.alias("item")).agg(F.count(F.lit(1)).alias("n"))
+    clients = counted.groupBy("client").agg(
+        F.sum("n").alias("n_lines"),
+        F.sum(F.when(F.col("item").isNotNull(), F.col("n")).otherwise(0)).alias("n_requests"),
+        F.count("item").alias("n_items"),
+        F.coalesce(F.sum(F.octet_length("item")), F.lit(0)).cast("bigint").alias("item_bytes"),
+    )
+    total = clients.agg(F.sum("n_lines")).scalar()
+    return clients.where(F.col("n_lines") * 100 >= total * min_percent).select(
+        "client", "n_lines", (F.col("n_lines") / total).alias("line_share"), "n_requests", "n_items", "item_bytes"
+    )
+
+
 def approx_reach(pairs: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct clients per item with HyperLogLog++ sketches merged
     across partitions; ``rsd`` is the target relative standard deviation.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.scalar import linear_score
 from rowsmith.operators.ranking import choose_method, ordinal_position
+from rowsmith.session import stored
 
 PROGRAMMING = "PROBLEM_TYPE_PROGRAMMING"
 SINGLE_CHOICE = "PROBLEM_TYPE_SINGLE_CHOICE"
@@ -131,9 +132,11 @@ def exam_totals(weighted: DataFrame) -> DataFrame:
 def global_position(totals: DataFrame) -> DataFrame:
     """0-based place of each (student, class) over all classes together by total
     descending, ties by student_id then class_id. Computed with a range sort, so
-    no single task holds every row. Columns: position, student_id, class_id, total."""
+    no single task holds every row. The totals are stored first, so that sizing and
+    numbering them does not compute them again. Columns: position, student_id,
+    class_id, total."""
     ranked = ordinal_position(
-        totals, [], [F.desc("total"), F.asc("student_id"), F.asc("class_id")], "position"
+        stored(totals, "exam-totals"), [], [F.desc("total"), F.asc("student_id"), F.asc("class_id")], "position"
     )
     return ranked.select("position", "student_id", "class_id", "total")
 
@@ -201,13 +204,15 @@ def complete_roster(scores: DataFrame, classes: DataFrame, fill: float = 0.0) ->
     )
 
 
-def rank_within_class(completed: DataFrame, excluded: Sequence[str] = EXCLUDED_STUDENTS) -> DataFrame:
-    """Drop excluded ids and order each class by score (rounded to 9 places)
+def rank_within_class(
+    completed: DataFrame, excluded: Sequence[str] = EXCLUDED_STUDENTS, places: int = 9
+) -> DataFrame:
+    """Drop excluded ids and order each class by score (rounded to ``places``)
     descending, scored rows before filled ones, filled rows by roster position,
     then student_id. Columns: class_id, position, student_id, score, is_filled."""
     kept = completed.where(~F.col("student_id").isin(*excluded)) if excluded else completed
     w = Window.partitionBy("class_id").orderBy(
-        F.desc(F.round("score", 9)),
+        F.desc(F.round("score", places)),
         F.asc("is_filled"),
         F.asc_nulls_first("roster_position"),
         F.asc("student_id"),
@@ -221,6 +226,52 @@ def rank_within_class(completed: DataFrame, excluded: Sequence[str] = EXCLUDED_S
     )
 
 
+def ranking_accuracy(predicted: DataFrame, actual: DataFrame) -> DataFrame:
+    """Spearman's rank correlation per class between a predicted ranking and the
+    actual one, both (class_id, student_id, position), over the students in both:
+    1 if the orders agree, -1 if reversed, NULL for one student. A student
+    predicted more than once counts at the first place.
+    Columns: class_id, n_students, rank_correlation."""
+    key = ["class_id", "student_id"]
+    both = predicted.groupBy(*key).agg(F.min("position").alias("_predicted")).join(
+        actual.select(*key, F.col("position").alias("_actual")), key
+    )
+    place = lambda col: F.row_number().over(Window.partitionBy("class_id").orderBy(col))
+    gaps = both.select("class_id", (place("_predicted") - place("_actual")).cast("double").alias("_gap"))
+    n = F.col("n_students")
+    return gaps.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_students"), F.sum(F.col("_gap") * F.col("_gap")).alias("_sum")).select(
+        "class_id", "n_students", F.when(n > 1, 1 - 6 * F.col("_sum") / (n.cast("double") * (n * n - 1))).alias("rank_correlation")
+    )
+
+
+def homework_progress(
+    classes: DataFrame, homework: DataFrame, assignments: DataFrame, attempts: DataFrame, pass_grade: int = 90
+) -> DataFrame:
+    """Homework that each rostered student was given, attempted, passed, and passed
+    by the hard deadline, over the distinct assignments of the class's list.
+    Students without attempts stay, with zeros; an assignment without a file has no
+    deadline to meet. Columns: class_id, student_id, n_assigned, n_attempted,
+    n_passed, n_in_time."""
+    lists = classes.join(homework, "homework_id").select(
+        "class_id", F.explode_outer(F.array_distinct("assignment_ids")).alias("assignment_id")
+    )
+    done = attempts.groupBy("student_id", "assignment_id").agg(
+        F.count(F.lit(1)).alias("_attempts"),
+        F.min(F.when(F.col("grade") >= pass_grade, F.col("submit_time"))).alias("_passed_at"),
+    )
+    return (
+        roster_lines(classes).select("class_id", "student_id").distinct()
+        .join(lists, "class_id")
+        .join(done, ["student_id", "assignment_id"], "left")
+        .join(assignments.select("assignment_id", "hard_due"), "assignment_id", "left")
+        .groupBy("class_id", "student_id")
+        .agg(
+            F.count("assignment_id").alias("n_assigned"), F.count("_attempts").alias("n_attempted"),
+            F.count("_passed_at").alias("n_passed"), F.count_if(F.col("_passed_at") <= F.col("hard_due")).alias("n_in_time"),
+        )
+    )
+
+
 def join_features_labels(profiles: DataFrame, ranking: DataFrame) -> DataFrame:
     """Pairs present in both the profiles and the exam ranking.
     Columns: student_id, class_id, features, position, total."""
@@ -286,12 +337,13 @@ def rank_features(features: DataFrame, method: str = "auto") -> DataFrame:
     sorts). ``method="range"`` runs each slot as a balanced range sort, so a
     popular assignment is spread over many tasks; the seven positions are then
     gathered per pair with one aggregate. ``method="auto"`` picks ``window``
-    when the largest assignment fits one task.
+    when the largest assignment fits one task. The features are stored first:
+    every slot reads them.
     """
-    base = features.select(
+    base = stored(features.select(
         "student_id", "assignment_id", "best_grade", "n_attempts", "first_time",
         "success_time", "first_grade", "mean_grade", "second_grade",
-    )
+    ), "attempt-features")
     keys = ["student_id", "assignment_id"]
     orders = rank_orders()
     if method == "auto":

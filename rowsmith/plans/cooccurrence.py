@@ -37,6 +37,10 @@ def approx_image_reach_job(spark: SparkSession, root: str) -> DataFrame:
     return B.approx_reach(image_requests(spark, root).select("client", "item"))
 
 
+def hot_client_baskets_job(spark: SparkSession, root: str) -> DataFrame:
+    return B.hot_client_baskets(inputs.parsed_access_log(spark, root))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 READ_ACCESS_LOG_SQL = with_ctes(ACCESS_CTE) + "SELECT * FROM access_parsed"
@@ -69,3 +73,12 @@ IMAGE_COOCCURRENCE_SQL = (
 MULTI_ANCHOR_COOCCURRENCE_SQL = with_ctes(
     ACCESS_CTE, "anchors AS (SELECT 'primary-news-' || CAST(k AS VARCHAR) || '.jpg' AS anchor FROM range(1, 41) t(k))"
 ) + _ANCHOR_CONFIDENCE
+
+HOT_CLIENT_BASKETS_SQL = with_ctes(ACCESS_CTE) + """
+, line_counts AS (SELECT client, count(*) AS n_lines FROM access_parsed GROUP BY client),
+request_counts AS (SELECT client, count(*) AS n_requests FROM image_requests GROUP BY client),
+basket_sizes AS (SELECT client, count(*) AS n_items, sum(strlen(item)) AS item_bytes FROM basket_pairs GROUP BY client)
+SELECT l.client, l.n_lines, l.n_lines / (SELECT count(*) FROM access_parsed) AS line_share,
+       coalesce(r.n_requests, 0) AS n_requests, coalesce(b.n_items, 0) AS n_items, coalesce(b.item_bytes, 0) AS item_bytes
+FROM line_counts l LEFT JOIN request_counts r ON l.client = r.client LEFT JOIN basket_sizes b ON l.client = b.client
+WHERE 100 * l.n_lines >= (SELECT count(*) FROM access_parsed)"""

@@ -203,6 +203,16 @@ def predicted_class_ranking_job(spark, root):
     return predicted_class_ranking(_profiles(t), t.classes)
 
 
+def predicted_ranking_accuracy_job(spark, root):
+    t = CourseTables.from_root(spark, root)
+    return C.ranking_accuracy(predicted_class_ranking(_profiles(t), t.classes), exam_ranking(t))
+
+
+def homework_progress_job(spark, root):
+    t = CourseTables.from_root(spark, root)
+    return C.homework_progress(t.classes, t.homework, t.assignments, t.submissions)
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 def _course(*ctes: str) -> str:
@@ -355,3 +365,32 @@ TRAINING_TABLE_SQL = _course(FEATURES_CTE, _OBLIGATIONS, _RANKS) + (
     "SELECT p.student_id, p.class_id, p.features, e.position, e.total "
     "FROM profiles p JOIN exam_ranking e ON p.student_id = e.student_id AND p.class_id = e.class_id"
 )
+
+PREDICTED_RANKING_ACCURACY_SQL = _course(FEATURES_CTE, _OBLIGATIONS, _RANKS) + """
+, shared AS (
+  SELECT p.class_id, p.position AS predicted, e.position AS actual
+  FROM (SELECT class_id, student_id, min(position) AS position FROM predicted GROUP BY class_id, student_id) p
+  JOIN exam_ranking e ON p.class_id = e.class_id AND p.student_id = e.student_id
+),
+placed AS (
+  SELECT class_id, row_number() OVER (PARTITION BY class_id ORDER BY predicted)
+                   - row_number() OVER (PARTITION BY class_id ORDER BY actual) AS gap
+  FROM shared
+)
+SELECT class_id, count(*) AS n_students,
+       CASE WHEN count(*) > 1 THEN 1 - 6 * sum(gap * gap) / (count(*) * (count(*) * count(*) - 1)) END AS rank_correlation
+FROM placed GROUP BY class_id"""
+
+HOMEWORK_PROGRESS_SQL = _course() + """
+, owed AS (
+  SELECT DISTINCT r.class_id, r.student_id, h.assignment_id
+  FROM roster r JOIN classes c ON r.class_id = c.class_id
+  JOIN (SELECT homework_id, unnest(assignment_ids) AS assignment_id FROM homework) h ON c.homework_id = h.homework_id
+)
+SELECT o.class_id, o.student_id, count(DISTINCT o.assignment_id) AS n_assigned,
+       count(DISTINCT a.assignment_id) AS n_attempted,
+       count(DISTINCT CASE WHEN a.grade >= 90 THEN a.assignment_id END) AS n_passed,
+       count(DISTINCT CASE WHEN a.grade >= 90 AND a.submit_time <= d.hard_due THEN a.assignment_id END) AS n_in_time
+FROM owed o LEFT JOIN attempts a ON a.student_id = o.student_id AND a.assignment_id = o.assignment_id
+LEFT JOIN assignments_ok d ON d.assignment_id = o.assignment_id
+GROUP BY o.class_id, o.student_id"""

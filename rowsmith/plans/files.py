@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.operators import course as C
 from rowsmith.operators import fit
 from rowsmith.plans import course as cr
 from rowsmith.plans import customers as cu
@@ -162,6 +163,20 @@ def fit_exam_rank_weights_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def fitted_class_ranking(spark: SparkSession, fit_root: str, rank_root: str, weights_path: str) -> DataFrame:
+    """Fit weights on the exam totals of the term under ``fit_root``, store them at
+    ``weights_path``, and rank the classes of the term under ``rank_root`` with the
+    weights loaded from there. Scores are compared to six decimals."""
+    store_weights(spark, fit.fit_linear_weights(cr.training_table_job(spark, fit_root)), weights_path)
+    classes = inputs.classes(spark, rank_root)
+    scores = C.linear_scores(cr.homework_profiles_job(spark, rank_root), load_weights(spark, weights_path))
+    return C.rank_within_class(C.complete_roster(scores, classes), places=6)
+
+
+def fitted_class_ranking_job(spark: SparkSession, root: str) -> DataFrame:
+    return fitted_class_ranking(spark, root, root, os.path.join(fresh_dir(spark, "weights"), "weights"))
+
+
 # ------------------------------------------------- published results
 #
 # The jobs below write their result in the published text layout under a fresh

@@ -8,8 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rowsmith.plans import course, term
 from rowsmith.plans import files as FI
-from rowsmith.plans import term
 from rowsmith.session import fresh_dir
 from rowsmith.sinks import store
 from rowsmith.sinks.text import read_lines_in_order, write_report
@@ -99,3 +99,16 @@ def test_term_run_resumes_after_stop(spark, data_dir):
     result = term.run_term(spark, root, stopped)
     assert _folder_rows(spark, stopped) == _folder_rows(spark, whole)
     assert result.count() > 0
+
+
+def test_scores_use_the_stored_weights(spark, data_dir, tmp_path):
+    root, path = os.path.join(data_dir, "sf0.001"), str(tmp_path / "weights")
+    ranked = FI.fitted_class_ranking(spark, root, root, path).where("NOT is_filled").orderBy("class_id", "position").collect()
+    weights = FI.load_weights(spark, path)
+    profiles = {(r.class_id, r.student_id): r.features for r in course.homework_profiles_job(spark, root).collect()}
+    assert ranked and len(weights) == 7
+    for r in ranked:
+        want = sum(w * x for w, x in zip(weights, profiles[r.class_id, r.student_id]))
+        assert r.score == pytest.approx(want, rel=1e-9, abs=1e-6)
+    for a, b in zip(ranked, ranked[1:]):
+        assert a.class_id != b.class_id or a.score >= b.score - 1e-6
