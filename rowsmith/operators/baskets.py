@@ -101,10 +101,10 @@ def hot_client_baskets(parsed_log: DataFrame, min_percent: int = 1, marker: str
     )
 
 
-def approx_reach(pairs: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct clients per item with HyperLogLog++ sketches merged
-    across partitions; ``rsd`` is the target relative standard deviation.
+def approx_reach(pairs: DataFrame, lg_registers: int = 15) -> DataFrame:
+    """Approximate distinct clients per item with HyperLogLog sketches merged
+    across partitions. 2**15 registers give a relative standard error of about
+    0.6%; an item with few clients keeps a short exact list instead.
     Columns: item, clients."""
-    return pairs.groupBy("item").agg(
-        F.greatest(F.approx_count_distinct("client", rsd), F.lit(1)).cast("bigint").alias("clients")
-    )
+    sketch = F.hll_sketch_agg("client", F.lit(lg_registers))
+    return pairs.groupBy("item").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("clients"))

@@ -55,13 +55,15 @@ def homework_profiles(classes: DataFrame, homework: DataFrame, ranks: DataFrame)
     return C.homework_profiles(C.homework_obligations(classes, homework), ranks)
 
 
-def weighted_exam_grades(t: CourseTables) -> DataFrame:
+def weighted_exam_grades(t: CourseTables, best: DataFrame | None = None) -> DataFrame:
+    """Weighted grades of exam work; ``best`` (student_id, assignment_id, best_grade)
+    takes the place of the best grades in the submission log."""
     obligations = C.exam_obligations(t.classes, C.real_exam_items(t.exams))
-    return C.weighted_exam_grades(obligations, A.best_grades(t.submissions), t.catalog())
+    return C.weighted_exam_grades(obligations, A.best_grades(t.submissions) if best is None else best, t.catalog())
 
 
-def exam_ranking(t: CourseTables) -> DataFrame:
-    return C.global_position(C.exam_totals(weighted_exam_grades(t)))
+def exam_ranking(t: CourseTables, best: DataFrame | None = None) -> DataFrame:
+    return C.global_position(C.exam_totals(weighted_exam_grades(t, best)))
 
 
 def training_table(profiles: DataFrame, ranking: DataFrame) -> DataFrame:

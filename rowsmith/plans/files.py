@@ -26,7 +26,7 @@ from rowsmith.sinks.text import (
     write_report,
     write_tsv,
 )
-from rowsmith.sources.tables import read_feature_table
+from rowsmith.sources.tables import read_feature_table, read_grade_summary
 
 SUBMISSION_KEY = ["submission_id"]
 
@@ -86,7 +86,7 @@ def read_rank_vectors(spark: SparkSession, path: str) -> DataFrame:
 
 def rank_vector_files_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "rank-vectors")
-    ranks = cr.submission_ranks_job(spark, root)
+    ranks = stored(cr.submission_ranks_job(spark, root), "rank-rows")
     write_rank_vectors(ranks, out)
     write_rank_vectors(ranks, out, mode="overwrite")  # the folder was made just above
     return read_rank_vectors(spark, out)
@@ -217,6 +217,17 @@ def exam_ranking_published_job(spark: SparkSession, root: str) -> DataFrame:
     return read_exam_ranking(read_text_lines(spark, out))
 
 
+def exam_ranking_from_summary(spark: SparkSession, root: str, summary_path: str, report_path: str) -> DataFrame:
+    """The exam ranking of the course tables under ``root`` with grades from a
+    grade-summary file alone, also written as a report in position order."""
+    best = read_grade_summary(read_text_lines(spark, summary_path)).groupBy("student_id", "assignment_id").agg(
+        F.max("best_grade").alias("best_grade")
+    )
+    ranking = stored(cr.exam_ranking(cr.CourseTables.from_root(spark, root), best), "exam-ranking-rows")
+    write_report(ranking, report_path, [F.asc("position")])
+    return ranking
+
+
 def read_training_table(spark: SparkSession, path: str, width: int = 7) -> DataFrame:
     f = F.split(F.col("line"), "\t", -1)
     return read_text_lines(spark, path).select(f.alias("_f")).select(
