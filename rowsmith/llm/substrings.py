@@ -10,8 +10,8 @@ suffixes of all texts, one suffix bucket at a time. Two means bound the work:
   range whose sample occurs nowhere else is dropped; equal ranges count as one.
 * **Ranks.** A bucket holds the different ranges around one sample. Laid out so
   that their samples fall on one residue, suffixes are told apart by their first
-  and last 16 bytes and by a precomputed rank of the blocks between, so a tie of
-  any length costs one comparison.
+  and last 16 bytes, by a precomputed rank of the blocks between and by the
+  distance to the first block, so a tie of any length costs one comparison.
 
 Buckets are sorted in blocks of bounded size. A sample with more than
 ``BUCKET_RANGES`` different ranges around it, as a passage in very many texts has,
@@ -97,7 +97,8 @@ def repeated_starts(ranges: list[tuple[bytes, int, int]], length: int = LENGTH)
     widths = [len(body) - length + 1 for body, _, _ in ranges]
     starts = np.concatenate([np.arange(p, p + w) for p, w in zip(places, widths)])
     weight = np.repeat([count for _, _, count in ranges], widths)
-    keys = [rank[-(-starts // _STEP)], *(words[starts + at] for at in (0, 8, length - 16, length - 8))]
+    # the distance to the first block tells apart neighbours that share it
+    keys = [-starts % _STEP, rank[-(-starts // _STEP)], *(words[starts + at] for at in (0, 8, length - 16, length - 8))]
     order = np.lexsort(keys)
     new = np.ones(len(order), bool)
     new[1:] = np.any([k[order[1:]] != k[order[:-1]] for k in keys], axis=0)

@@ -118,6 +118,21 @@ def test_repeated_substrings_in_both_kinds_of_bucket(spark):
         assert sorted(map(tuple, got.drop("kept").collect()), key=str) == expected
 
 
+def test_passages_between_rulers_repeat_only_where_equal(spark):
+    """Made-up notices between lines of stars, which differ in one name each."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+    rows = []
+    for notice in range(12):
+        passage = " ".join(word() for _ in range(40))
+        for _ in range(2):
+            ruled = "*" * 40 + (word() + passage)[: 345 + notice] + word() + "*" * 40
+            rows.append((len(rows), " ".join([*(word() for _ in range(60)), ruled, *(word() for _ in range(60))])))
+    expected = removed_by_hand(rows, 400)
+    got = substrings.remove_repeated_substrings(frame(spark, rows))
+    assert sorted(map(tuple, got.drop("kept").collect()), key=str) == expected
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     for result in (
