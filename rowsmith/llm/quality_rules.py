@@ -3,7 +3,10 @@
 A document fails the base rules if it is short or mostly repeats itself. The
 others are held against their language: the share of each character class and
 of each common word, compared with the language's own shares by Jensen-Shannon
-distance. Short texts have too few characters to compare and pass.
+distance. How far common words may stray follows from the language's own texts:
+chance moves the squared distance in inverse proportion to a text's words, so the
+two are multiplied, and a text is rejected if the product lies far above the
+upper quartile of its language.
 """
 
 from __future__ import annotations
@@ -19,7 +22,12 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Largest accepted distance to the language, from 0 (equal) to 1 (disjoint).
 MAX_CLASS_DISTANCE = 0.2
-MAX_COMMON_WORD_DISTANCE = 0.5
+#: Accepted common-word deviation above the language's upper quartile, in steps from median to quartile.
+COMMON_WORD_STEPS = 6
+#: The limit that chance alone would set for four common words; no language's is lower.
+LEAST_COMMON_WORD_LIMIT = 3.3
+#: From this length on texts differ by style rather than chance.
+SETTLED_WORDS = 1000
 #: Texts with fewer words are not held against their language.
 MIN_COMPARED_WORDS = 50
 
@@ -128,23 +136,36 @@ def jensen_shannon(a: Column, b: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), _total(F.zip_with(a, b, lambda p, q: part(p, q) + part(q, p))) / 2))
 
 
+def _common_deviation(n_words: Column, distance: Column) -> Column:
+    """Common-word distance on a scale where texts of all lengths spread alike."""
+    return F.least(n_words, F.lit(SETTLED_WORDS)) * distance * distance
+
+
 def language_references(measured: DataFrame) -> DataFrame:
-    """Typical histograms ``(of_lang, lang_classes, lang_common)`` of each language:
-    the median share of every class and word over all its texts, which junk in
-    under half of them cannot shift far. ``measured``: rows ``(lang, m)`` with
-    ``m`` as of :func:`text_measures`."""
+    """``(of_lang, lang_classes, lang_common, common_limit)`` of each language: its
+    typical histograms and the largest accepted common-word deviation. Histograms
+    hold the median share of every class and word over all its texts, which junk in
+    under half of them cannot shift far; the limit follows from the median and upper
+    quartile of their deviations. ``measured``: rows ``(lang, m)`` with ``m`` as of
+    :func:`text_measures`."""
     found = measured.select(
         F.col("lang").alias("of_lang"), shares(F.col("m.classes")).alias("classes"), shares(F.col("m.words.common")).alias("common")
     )
     median = lambda field, n: F.array(*[F.percentile_approx(F.col(field)[i], 0.5, 1000) for i in range(n)])
-    return found.groupBy("of_lang").agg(
+    typical = stored(found.groupBy("of_lang").agg(
         median("classes", 6).alias("classes"), median("common", len(COMMON_WORDS) + 1).alias("common")
-    ).select("of_lang", shares(F.col("classes")).alias("lang_classes"), shares(F.col("common")).alias("lang_common"))
+    ).select("of_lang", shares(F.col("classes")).alias("lang_classes"), shares(F.col("common")).alias("lang_common")), "typical-shares")
+    deviation = _common_deviation(F.col("m.words.n_words"), jensen_shannon(shares(F.col("m.words.common")), F.col("lang_common")))
+    spreads = measured.join(typical, F.col("lang").eqNullSafe(F.col("of_lang"))).select("of_lang", deviation.alias("deviation")).groupBy(
+        F.col("of_lang").alias("spread_of")
+    ).agg(F.percentile_approx("deviation", [0.5, 0.75], 1000).alias("q"))
+    limit = F.greatest(F.lit(LEAST_COMMON_WORD_LIMIT), F.col("q")[1] + COMMON_WORD_STEPS * (F.col("q")[1] - F.col("q")[0]))
+    return typical.join(spreads, F.col("of_lang").eqNullSafe(F.col("spread_of"))).select(*typical.columns, limit.alias("common_limit"))
 
 
 def _judgement(m: Column) -> Column:
     """Struct of base_failed, kept and both distances for measures ``m``, in a row
-    that also has the language's lang_classes and lang_common."""
+    that also has the columns of :func:`language_references`."""
     n_words = m["words"]["n_words"]
     failed = (n_words < MIN_WORDS) | (100 * m["words"]["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
     distances = F.struct(
@@ -153,7 +174,9 @@ def _judgement(m: Column) -> Column:
     )
 
     def judged(d: Column) -> Column:
-        close = (d["class_distance"] <= MAX_CLASS_DISTANCE) & (d["common_distance"] <= MAX_COMMON_WORD_DISTANCE)
+        close = (d["class_distance"] <= MAX_CLASS_DISTANCE) & (
+            _common_deviation(n_words, d["common_distance"]) <= F.col("common_limit")
+        )
         return F.struct(
             failed.alias("base_failed"), (~failed & ((n_words < MIN_COMPARED_WORDS) | close)).alias("kept"),
             d["class_distance"].alias("class_distance"), d["common_distance"].alias("common_distance"),

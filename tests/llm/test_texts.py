@@ -92,6 +92,27 @@ def test_quality_rules_drop_junk_and_keep_prose(spark):
     assert {r.doc_id for r in quality_rules.drop_low_quality(docs).collect()} == expected
 
 
+def made_up_language(common, n, seed, low=60, high=900):
+    """Texts of invented words, one in eight of them a common word of a language."""
+    rng = random.Random(seed)
+    words = [f"{a}{b}{c}" for a in ("ro", "mi", "ta", "le") for b in "nstr" for c in ("ba", "ke", "lo", "du")]
+    pick = lambda: rng.choice(common) if common and rng.random() < 0.125 else rng.choice(words)
+    return [" ".join(pick() for _ in range(rng.randrange(low, high))) for _ in range(n)]
+
+
+def verdicts(spark, texts):
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    return {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
+
+
+def test_texts_without_the_languages_common_words_are_dropped(spark):
+    clean = made_up_language(["the", "of", "and", "to"], 60, 1)
+    odd = made_up_language([], 3, 2, 200) + made_up_language(["der", "die", "und", "den"], 3, 3, 200)
+    rows = verdicts(spark, clean + odd)
+    assert not any(r.base_failed for r in rows.values())
+    assert {i for i, r in rows.items() if r.kept} == set(range(len(clean)))
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = frame(spark, ODD + prose(400))
     rows = mixing.mix_sources(docs, shard_words=5000).collect()
