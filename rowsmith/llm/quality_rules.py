@@ -6,11 +6,13 @@ of each common word, compared with the language's own shares by Jensen-Shannon
 distance. How far common words may stray follows from the language's own texts:
 chance moves the squared distance in inverse proportion to a text's words, so the
 two are multiplied, and a text is rejected if the product lies far above the
-upper quartile of its language.
+upper quartile of its language. The accepted distance of character classes widens
+by what chance explains at the text's length, so one number does not fail a short text.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,7 @@ from rowsmith.session import read_table, stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Largest accepted distance to the language, from 0 (equal) to 1 (disjoint).
+#: Largest accepted distance of a long text to the language, from 0 (equal) to 1 (disjoint).
 MAX_CLASS_DISTANCE = 0.2
 #: Accepted common-word deviation above the language's upper quartile, in steps from median to quartile.
 COMMON_WORD_STEPS = 6
@@ -28,8 +30,9 @@ COMMON_WORD_STEPS = 6
 LEAST_COMMON_WORD_LIMIT = 3.3
 #: From this length on texts differ by style rather than chance.
 SETTLED_WORDS = 1000
-#: Texts with fewer words are not held against their language.
-MIN_COMPARED_WORDS = 50
+#: Squared distance of six character classes that chance alone explains, times the
+#: text's words: expected value and one standard deviation. A word's characters count as one draw.
+CLASS_CHANCE = (5 + math.sqrt(2 * 5)) / (8 * math.log(2))
 
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = ("the", "of", "and", "to", "der", "die", "und", "den", "le", "la", "et", "les", "el", "de", "que", "y")
@@ -174,11 +177,13 @@ def _judgement(m: Column) -> Column:
     )
 
     def judged(d: Column) -> Column:
-        close = (d["class_distance"] <= MAX_CLASS_DISTANCE) & (
-            _common_deviation(n_words, d["common_distance"]) <= F.col("common_limit")
-        )
+        widened = MAX_CLASS_DISTANCE**2 + CLASS_CHANCE / F.greatest(n_words, F.lit(1))
+        classes = d["class_distance"] * d["class_distance"] / widened
+        common = _common_deviation(n_words, d["common_distance"]) / F.col("common_limit")
+        # a short text that is odd in both ways fails before it reaches either limit
+        close = classes * classes + common * common <= 1
         return F.struct(
-            failed.alias("base_failed"), (~failed & ((n_words < MIN_COMPARED_WORDS) | close)).alias("kept"),
+            failed.alias("base_failed"), (~failed & close).alias("kept"),
             d["class_distance"].alias("class_distance"), d["common_distance"].alias("common_distance"),
         )
 

@@ -113,6 +113,16 @@ def test_texts_without_the_languages_common_words_are_dropped(spark):
     assert {i for i, r in rows.items() if r.kept} == set(range(len(clean)))
 
 
+def test_one_long_number_fails_only_where_length_does_not_explain_it(spark):
+    common = ["the", "of", "and", "to"]
+    clean = made_up_language(common, 60, 1)
+    numbered = lambda text: f"{text} {'7' * (6 * len(text.split()) // 10)}"  # a made-up number
+    short = [numbered(t) for n in (52, 64, 93, 119) for t in made_up_language(common, 2, n, n, n + 1)]
+    rows = verdicts(spark, clean + short + [numbered(t) for t in made_up_language(common, 2, 4, 700)])
+    assert all(r.class_distance > 0.2 for i, r in rows.items() if i >= len(clean))
+    assert {i for i, r in rows.items() if r.kept} == set(range(len(clean + short)))
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = frame(spark, ODD + prose(400))
     rows = mixing.mix_sources(docs, shard_words=5000).collect()
