@@ -184,3 +184,28 @@ def test_templates_that_rewrite_history_are_found():
     only_last = lambda turns: "".join("[cut]" for _ in turns[:-1]) + turns[-1][1]
     renderer = chat.IncrementalRenderer(only_last)
     assert [renderer.add("user", text)[3] for text in ("first", "second")] == [False, True]
+
+
+def numbered_turns(turns):
+    return "".join(f"{i}. {role}: {text}\n" for i, (role, text) in enumerate(turns))
+
+
+def system_first(turns):
+    if turns and turns[0][0] != "system":
+        raise ValueError("a conversation begins with its system turn")
+    return "".join(f"{role}: {text}\n" for role, text in turns)
+
+
+def last_hundred(turns):
+    return "".join(f"{role}: {text}\n" for role, text in turns[-100:])
+
+
+@pytest.mark.parametrize("template", [numbered_turns, system_first, last_hundred])
+def test_templates_see_the_whole_conversation(spark, template):
+    """Turns made up for the test, more than are rendered at a time."""
+    turns = [("system", "t0")] + [(("assistant", "user")[t % 2], f"t{t}") for t in range(1, 150)]
+    table = spark.createDataFrame([(1, t, *turn) for t, turn in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    rows = sorted(chat.format_conversations(table, template).collect(), key=lambda r: r.turn_no)
+    cut = template is last_hundred
+    assert [r.rewrites for r in rows] == [cut and t >= 100 for t in range(150)]
+    assert cut or "".join(r.rendered for r in rows) == template(turns)
