@@ -3,13 +3,16 @@
 A template is the notice's wording with markup: ``[[ ... ]]`` encloses words that
 may be left out, ``{{n}}`` stands for up to n words of any kind, such as a holder's
 name. Each template is compiled to a token automaton; a text matches where all
-mandatory words stand in order with nothing else between them.
+mandatory words stand in order with nothing else between them. Licences that open
+alike differ further on, so they are compared whole; notices that only name a licence
+have templates of their own.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from importlib.resources import files
 from typing import NamedTuple
 
 import pandas as pd
@@ -25,14 +28,19 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-#: Wording of licence notices, with markup: (label, template).
+
+def _full_text(label: str) -> tuple[str, str]:
+    return label, files(__package__).joinpath("license_texts", f"{label}.txt").read_text("utf-8")
+
+
+#: Wording of whole licences and of notices that name one, with markup: (label, template).
 NOTICES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of {{12}} to deal in the {{1}} without restriction"),
+    *map(_full_text, ("mit", "bsd", "apache-2", "gpl-2", "gpl-3")),
+    ("bsd", "under {{3}} bsd {{2}} license"),
     ("apache-2", "licensed under the apache license version 2 0 [[the license]]"),
     ("apache-2", "you may not use this file except in compliance with the license [[you may obtain a copy of the license at]] {{3}} apache org licenses license 2 0"),
     ("gpl-3", "gnu general public license [[as published by the free software foundation]] [[either]] version 3"),
     ("gpl-2", "gnu general public license [[as published by the free software foundation]] [[either]] version 2"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("cc-by-nc", "creative commons attribution noncommercial [[{{3}}]] license"),
     ("cc-by", "creative commons attribution [[{{1}} 0]] [[international]] license"),
 )

@@ -165,6 +165,42 @@ def test_license_templates(spark):
     assert licenses.scan_licenses(frame(spark, ODD)).count() == len(ODD) + 2
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND
+CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS
+BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON
+ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY
+WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
+use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom
+the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_licenses_that_open_alike_are_told_apart():
+    scan = licenses.LicenseScanner().scan
+    assert [(scan(text).labels, scan(text).score) for text in (BSD, MIT)] == [("bsd", 1.0), ("mit", 1.0)]
+    # the third condition and the names of Apache 1.1
+    apache_1 = re.sub(r"3\. Neither.*?permission\.", """3. The end-user documentation included with the redistribution, if any,
+        must include the following acknowledgment: "This product includes software developed by the Apache Software Foundation
+        (http://www.apache.org/)." 4. The names "Apache" and "Apache Software Foundation" must not be used to endorse or promote
+        products derived from this software without prior written permission.""", BSD, flags=re.DOTALL)
+    assert apache_1 != BSD and scan(apache_1).labels == ""
+    assert scan(MIT.replace("subject to the", "except for military use, subject to the")).labels == ""  # a made-up term
+    assert scan("Released under the 3-clause BSD license.").labels == "bsd"
+
+
 def test_chat_round_trip(spark):
     """Turns made up to hold the template's own marks come back unchanged."""
     hard = ["", "###", "#### </turn>\n", "\\", "\\#", "<", "</turn", "### user: x</turn>\n", "ok", None]
