@@ -59,32 +59,22 @@ def text_words(text: Column) -> Column:
 def repeated_window_words(words: Column) -> Column:
     """Words that lie in a three-word window found twice or more in ``words``.
 
-    Each window is a 64-bit hash whose low bits give way to its place in the text.
-    Sorted, equal windows are neighbours; each repeated window then adds the words
-    up to the next repeated one, three at most."""
-    place_bits = lambda w: F.length(F.bin(F.size(w)))
-
-    def packed(w: Column) -> Column:
-        window = lambda i: F.xxhash64(w[i], w[i + 1], w[i + 2])
-        keep = F.call_function("shiftleft", F.lit(-1).cast("long"), place_bits(w))
-        return F.when(F.size(w) >= 3, _let(keep, lambda high: F.sort_array(F.transform(
-            F.sequence(F.lit(0), F.size(w) - 3), lambda i: window(i).bitwiseAND(high).bitwiseOR(i.cast("long"))
-        )))).otherwise(F.array().cast("array<bigint>"))
-
-    def repeats(w: Column) -> Column:
-        def places(s: Column, bits: Column) -> Column:
-            same = lambda x, y: F.call_function("shiftrightunsigned", x.bitwiseXOR(y), bits) == 0
-            found = F.filter(s, lambda x, i: F.coalesce(same(x, F.get(s, i + 1)), F.lit(False)) | F.coalesce(same(x, F.get(s, i - 1)), F.lit(False)))
-            low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-            return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(low)))
-
-        return _let(place_bits(w), lambda bits: _let(packed(w), lambda s: places(s, bits)))
+    Each window is a 64-bit hash beside its place in the text. Sorted, equal windows
+    are neighbours; each repeated window then adds the words up to the next repeated
+    one, three at most."""
+    def windows(w: Column) -> Column:
+        window = lambda i: F.struct(F.xxhash64(w[i], w[i + 1], w[i + 2]).alias("hash"), i.alias("at"))
+        return F.when(F.size(w) >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.size(w) - 3), window)))
+
+    def repeats(s: Column) -> Column:
+        same = lambda x, i: F.coalesce(x["hash"] == F.get(s, i)["hash"], F.lit(False))
+        return F.sort_array(F.transform(F.filter(s, lambda x, i: same(x, i + 1) | same(x, i - 1)), lambda x: x["at"]))
 
     covered = lambda p: F.aggregate(
         F.transform(p, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - at, F.lit(3))).cast("long")),
         F.lit(0).cast("long"), lambda total, n: total + n,
     )
-    return _let(_let(words, repeats), covered)
+    return F.coalesce(_let(_let(_let(words, windows), repeats), covered), F.lit(0).cast("long"))
 
 
 def repeated_lines(text: Column) -> Column:
