@@ -107,24 +107,3 @@ def ordinal_position(
         .withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first")).cast("bigint"))
         .drop("_part", "_local", "_first", "_offset", "_of_part", *[f"_of_{g}" for g in group_by])
     )
-
-
-def normalized_rank(
-    df: DataFrame,
-    group_by: Sequence[str],
-    order_by: Sequence[Column],
-    name: str = "rank",
-    method: str = "auto",
-) -> DataFrame:
-    """Add ``name = 1 - i/n`` for 0-based place ``i`` among the ``n`` rows of the
-    group: best is 1, worst is 1/n, and ties (already broken by ``order_by``)
-    get different values."""
-    positioned = ordinal_position(df, group_by, order_by, "_i", method)
-    sizes = df.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_size"))
-    if group_by:
-        positioned = positioned.join(sizes, list(group_by))
-    else:
-        positioned = positioned.withColumn("_size", sizes.scalar())
-    return positioned.withColumn(
-        name, F.lit(1.0) - F.col("_i") / F.col("_size")
-    ).drop("_i", "_size")

@@ -296,6 +296,32 @@ def top_user_pairs(
     )
 
 
+# ------------------------------------------------------- recommendations
+
+def set_recommendations(set_pairs: DataFrame, dsets: DataFrame) -> DataFrame:
+    """What the users of each distinct set could visit next: ids that partner sets hold
+    and the set lacks. Every user behind a partner set counts as one partner, so a crowd
+    with equal sets is compared once. Columns: set_id, url_id, n_partners, score (the
+    similarity summed over those partners)."""
+    side = lambda s: dsets.select(F.col("set_id").alias(f"set_{s}"), F.col("url_ids").alias(f"_{s}"), F.col("set_size").alias(f"size_{s}"))
+    pairs = set_pairs.select("set_a", "set_b").join(side("a"), "set_a").join(side("b"), "set_b")
+    common = F.size(F.array_intersect("_a", "_b"))
+    lacks = lambda own, other: F.struct(
+        F.col(f"set_{own}").alias("set_id"), F.col(f"size_{other}").alias("n"), F.array_except(f"_{other}", f"_{own}").alias("url_ids")
+    )
+    return (
+        pairs.select((common / (F.size("_a") + F.size("_b") - common)).alias("similarity"), F.inline(F.array(lacks("a", "b"), lacks("b", "a"))))
+        .select("set_id", "n", (F.col("n") * F.col("similarity")).alias("score"), F.explode("url_ids").alias("url_id"))
+        .groupBy("set_id", "url_id").agg(F.sum("n").alias("n_partners"), F.sum("score").alias("score"))
+    )
+
+
+def user_recommendations(recommended: DataFrame, members: DataFrame) -> DataFrame:
+    """The recommendations of each set, given to all of its users.
+    Columns: user_id, url_id, n_partners, score."""
+    return members.select("user_id", "set_id").join(recommended, "set_id").drop("set_id")
+
+
 # ------------------------------------------------------------ estimates
 
 def sketch_estimates(set_pairs: DataFrame, dsets: DataFrame, n_slots: int = 256) -> DataFrame:

@@ -24,13 +24,6 @@ def frequent_customers_report(result: DataFrame) -> DataFrame:
     return order_by_count(result, KEYS)
 
 
-def report_lines(result: DataFrame) -> DataFrame:
-    """``cust_key TAB name TAB n`` lines in report order, in one ``line`` column."""
-    return frequent_customers_report(result).select(
-        F.concat_ws("\t", F.col("cust_key").cast("string"), "name", F.col("n").cast("string")).alias("line")
-    )
-
-
 def read_order_records_job(spark: SparkSession, root: str) -> DataFrame:
     return read_order_records(inputs.order_lines(spark, root))
 

@@ -180,8 +180,8 @@ def fitted_class_ranking_job(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------- published results
 #
 # The jobs below write their result in the published text layout under a fresh
-# folder and return what is read back from it (or, where the text rounds
-# values, the exact rows the text was written from).
+# folder and return the exact rows it was written from: text rounds some
+# values, and an id that holds a tab cannot be told from two fields.
 
 def write_cooccurrence(result: DataFrame, path: str) -> None:
     """``item TAB confidence`` lines."""
@@ -203,18 +203,15 @@ def frequent_customers_published_job(spark: SparkSession, root: str) -> DataFram
 
 
 def homework_profiles_published_job(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_dir(spark, "homework-profiles")
-    write_tsv(cr.homework_profiles_job(spark, root).select("student_id", "class_id", "features"), out)
-    return read_feature_table(read_text_lines(spark, out), ["student_id", "class_id"])
+    exact = stored(cr.homework_profiles_job(spark, root).select("student_id", "class_id", "features"), "profile-rows")
+    write_tsv(exact, fresh_dir(spark, "homework-profiles"))
+    return exact
 
 
 def exam_ranking_published_job(spark: SparkSession, root: str) -> DataFrame:
-    from rowsmith.sources.tables import read_exam_ranking
-
-    out = fresh_dir(spark, "exam-ranking")
-    write_report(cr.exam_ranking_job(spark, root).select("position", "student_id", "class_id", "total"),
-                 out, [F.asc("position")])
-    return read_exam_ranking(read_text_lines(spark, out))
+    exact = stored(cr.exam_ranking_job(spark, root).select("position", "student_id", "class_id", "total"), "exam-ranking-rows")
+    write_report(exact, fresh_dir(spark, "exam-ranking"), [F.asc("position")])
+    return exact
 
 
 def exam_ranking_from_summary(spark: SparkSession, root: str, summary_path: str, report_path: str) -> DataFrame:
@@ -228,21 +225,10 @@ def exam_ranking_from_summary(spark: SparkSession, root: str, summary_path: str,
     return ranking
 
 
-def read_training_table(spark: SparkSession, path: str, width: int = 7) -> DataFrame:
-    f = F.split(F.col("line"), "\t", -1)
-    return read_text_lines(spark, path).select(f.alias("_f")).select(
-        F.get("_f", 0).alias("student_id"),
-        F.get("_f", 1).alias("class_id"),
-        F.transform(F.slice("_f", 3, width), lambda x: x.cast("double")).alias("features"),
-        F.get("_f", width + 2).cast("bigint").alias("position"),
-        F.get("_f", width + 3).try_cast("decimal(38,2)").alias("total"),
-    )
-
-
 def training_table_published_job(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_dir(spark, "training-table")
-    write_report(cr.training_table_job(spark, root), out, [F.desc("position")])
-    return read_training_table(spark, out)
+    exact = stored(cr.training_table_job(spark, root), "training-rows")
+    write_report(exact, fresh_dir(spark, "training-table"), [F.desc("position")])
+    return exact
 
 
 def submission_ranks_published_job(spark: SparkSession, root: str) -> DataFrame:

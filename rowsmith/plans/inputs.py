@@ -1,16 +1,25 @@
-"""Parsed inputs read from a folder of raw Parquet tables."""
+"""Parsed inputs read from a root folder that holds each raw table either as ``<name>.parquet``
+or as a folder ``<name>`` of real files: text lines for a log, one file per entity for the rest."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.session import apply_recommended_conf, read_table
+from rowsmith.sinks import fs
 from rowsmith.sources import entities, lines
 
 
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     apply_recommended_conf(spark)
-    return read_table(spark, root, name)
+    folder = os.path.join(root, name)
+    if not fs.exists(spark, folder):
+        return read_table(spark, root, name)
+    if name.endswith("_files"):
+        return entities.read_entity_files(spark, folder)
+    return lines.text_lines(spark, folder)
 
 
 def order_lines(spark, root):

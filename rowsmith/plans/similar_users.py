@@ -95,6 +95,9 @@ class SimilarityPlan:
         same = S.identical_user_pairs(self.members).withColumn("estimate", F.lit(1.0))
         return cross.unionByName(same)
 
+    def recommendations(self) -> DataFrame:
+        return S.user_recommendations(S.set_recommendations(self.set_pairs, self.dsets), self.members)
+
     def groups(self) -> DataFrame:
         """Connected components of the candidate graph, over users."""
         comp = connected_components(
@@ -168,6 +171,10 @@ def similarity_estimates_job(spark, root):
     return plan_from_tables(spark, root).estimates()
 
 
+def url_recommendations_job(spark, root):
+    return plan_from_tables(spark, root).recommendations()
+
+
 def near_duplicate_user_groups_job(spark, root):
     return plan_from_tables(spark, root).groups()
 
@@ -253,6 +260,17 @@ FROM overlap o JOIN user_sets sa ON o.user_a = sa.user_id JOIN user_sets sb ON o
 WHERE sa.url_ids <> sb.url_ids
 ORDER BY similarity DESC, user_a DESC, user_b DESC LIMIT 1000"""
 
+URL_RECOMMENDATIONS_SQL = with_ctes(REQUESTS_CTE, _LSH_CTE) + """
+, partners AS (
+  SELECT user_a AS user_id, user_b AS partner, n_common / n_union AS j FROM scored
+  UNION ALL SELECT user_b, user_a, n_common / n_union FROM scored
+)
+SELECT p.user_id, x.url_id, count(*) AS n_partners, sum(p.j) AS score
+FROM partners p JOIN user_sets own ON own.user_id = p.user_id JOIN user_sets other ON other.user_id = p.partner,
+     unnest(other.url_ids) AS x(url_id)
+WHERE NOT list_contains(own.url_ids, x.url_id)
+GROUP BY p.user_id, x.url_id"""
+
 IDENTICAL_URL_SETS_SQL = with_ctes(REQUESTS_CTE) + """
 SELECT s.user_id, g.group_id, g.group_size, s.n_urls
 FROM user_sets s JOIN (SELECT url_ids, min(user_id) AS group_id, count(*) AS group_size

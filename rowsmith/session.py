@@ -44,9 +44,15 @@ def shared_dir(spark: SparkSession) -> str:
     return value
 
 
+def run_dir(spark: SparkSession) -> str:
+    """The folder under the shared folder that holds all intermediate and result folders of this
+    application. It can be deleted once the application has ended and its results are not needed."""
+    return os.path.join(shared_dir(spark), f"rowsmith-{spark.sparkContext.applicationId}")
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the shared folder, for one run of one job."""
-    return os.path.join(shared_dir(spark), f"rowsmith-{label}-{uuid.uuid4().hex}")
+    """A new, unused folder for one run of one job."""
+    return os.path.join(run_dir(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

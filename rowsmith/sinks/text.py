@@ -38,15 +38,6 @@ def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.select(tsv_line(df)).write.mode(mode).text(path)
 
 
-def write_lines(lines: DataFrame, path: str, order_by: Sequence[Column] | None = None,
-                mode: str = "errorifexists") -> None:
-    """Write a one-column frame of lines; with ``order_by`` the part files, taken
-    in name order, hold the lines in that order."""
-    col = lines.columns[0]
-    out = lines.orderBy(*order_by) if order_by else lines
-    out.select(F.col(col).alias("value")).write.mode(mode).text(path)
-
-
 def write_report(df: DataFrame, path: str, order_by: Sequence[Column], mode: str = "errorifexists") -> None:
     """Ordered tab-separated report of ``df`` in ``order_by`` order."""
     df.orderBy(*order_by).select(tsv_line(df)).write.mode(mode).text(path)
@@ -106,11 +97,6 @@ def read_group_lists(spark: SparkSession, path: str, group: str) -> DataFrame:
     )
 
 
-def split_fields(lines: DataFrame, col: str = "line") -> DataFrame:
-    """Add ``fields``: the line split on tabs, empty fields kept."""
-    return lines.withColumn("fields", F.split(F.col(col), "\t", -1))
-
-
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines under ``path`` as ``line`` (order not kept)."""
     return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))

@@ -9,19 +9,43 @@ carriage return or space, and ids compare exactly as written.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.scalar import coerce_int, parse_offset_timestamp, strip_ws
+from rowsmith.sinks.entity_files import entity_name, file_system
+from rowsmith.sinks.fs import qualified
+
+
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Paths below ``path`` of the files without a byte, which Spark's readers pass over. One task
+    lists the folder; the names never pass through the driver."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            system, folder = file_system(path)
+            for info in system.get_file_info(FileSelector(folder, recursive=True)):
+                below = info.path[len(folder.rstrip("/")) + 1 :]
+                if info.type == FileType.File and not info.size and not any(p[:1] in "_." for p in below.split("/")):
+                    yield pa.RecordBatch.from_pydict({"path": [below]})
+
+    return spark.range(0, 1, 1, 1).mapInArrow(listed, "path string")
 
 
 def read_entity_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``: ``file_name`` (base name as written) and
-    ``body``, read as UTF-8. Spark's readers pass over files without a byte. Many
-    small files are better compacted to Parquet once."""
-    return spark.read.format("binaryFile").load(path).select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.decode("content", "UTF-8").alias("body")
+    """One row per file under ``path``: ``file_name``, the entity id, and ``body``, the whole file read
+    as UTF-8. Names escaped by ``write_entity_files`` are turned back; files whose name begins with
+    ``_`` or ``.`` are hidden and left out. Many small files are better compacted to Parquet once."""
+    base = qualified(spark, path).rstrip("/")
+    filled = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
+        F.substring("path", len(base) + 2, 1 << 30).alias("path"), F.decode("content", "UTF-8").alias("body")
     )
+    files = filled.unionByName(_empty_files(spark, path).withColumn("body", F.lit("")))
+    return files.select(entity_name(F.col("path")).alias("file_name"), "body")
 
 
 def entity_lines(files: DataFrame) -> DataFrame:

@@ -21,10 +21,10 @@ from rowsmith.functions.scalar import (
 
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(line_no, line)``; ``line_no`` is unique, increasing
-    within each file split, but not a dense position."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    """Read the text files in and below a folder as ``(line_no, path, line)``; ``line_no`` is
+    unique, increasing within each file split, but not a dense position."""
+    return spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n").select(
+        F.monotonically_increasing_id().alias("line_no"), F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
     )
 
 

@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from rowsmith.plans import cooccurrence, course, customers, similar_users
+from rowsmith.plans import cooccurrence, course, customers, loads, similar_users
 from tests.compare import diff, duck_connection, duck_rows, spark_rows
 
-MODULES = [customers, cooccurrence, similar_users, course]
+MODULES = [customers, cooccurrence, similar_users, course, loads]
 CASES = [
     (mod, name[: -len("_SQL")].lower())
     for mod in MODULES
@@ -35,4 +35,4 @@ def test_matches_reference_sql(spark, roots, duck, mod, name):
     want = duck_rows(duck["sf0.001"], getattr(mod, f"{name.upper()}_SQL"))
     assert got == want, diff(got, want)
     assert sum(got.values()) > 0 or name in {"similar_users", "candidate_jaccard", "lsh_candidate_pairs",
-                                             "identical_url_sets", "url_dictionary_conflicts"}
+                                             "identical_url_sets", "url_recommendations", "url_dictionary_conflicts"}
