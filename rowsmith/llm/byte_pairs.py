@@ -46,7 +46,7 @@ _NEW_NUMBERS = (
 )
 _ID_BYTES = 4
 _LONG_WORD = 100
-_MAX_WORDS = 1_000_000
+_MAX_WORDS = 250_000
 _PART_CHARS = 1 << 20
 _SPACE_RUN = re.compile(r"\s ")
 _SPACE_START = re.compile(f"[^{_SPACES}][{_SPACES}]")
@@ -150,11 +150,10 @@ class Folder:
 
 
 class BytePairs:
-    """Encodes and decodes with one rank file. The stores of what is known start afresh when full."""
+    """Encodes with one rank file. The stores of what is known start afresh when full."""
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.folder = Folder(self.ranks)
         self.find_words = word_pattern().findall
         self.words: dict[str, bytes] = {}
@@ -205,10 +204,6 @@ class BytePairs:
         finish()
         return [b"".join(ids) for ids in encoded]
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 def _chunks(text: str) -> list[str]:
     """``text`` cut at each space that follows no white space, where a word always begins."""
@@ -241,6 +236,17 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+@lru_cache(maxsize=1)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of each token id in the rank file at ``path``."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
+def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def encode_text(text: Column, ranks_path: str) -> Column:
     """Packed token ids of ``text``; none for null."""
 
@@ -258,9 +264,9 @@ def decode_ids(ids: Column, ranks_path: str) -> Column:
 
     @F.pandas_udf("binary")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = byte_pairs(ranks_path)
+        tokens = token_bytes(ranks_path)
         for values in batches:
-            yield pd.Series([encoder.decode(v or b"") for v in values], dtype=object)
+            yield pd.Series([decode(v or b"", tokens) for v in values], dtype=object)
 
     return decoded(ids)
 

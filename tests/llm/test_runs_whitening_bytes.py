@@ -110,13 +110,14 @@ def library(path):
 def test_ids_equal_the_library_and_decode_to_the_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANKS_FILE)
     rng, tokenizer, encoder = random.Random(8), library(path), byte_pairs.BytePairs(path)
+    tokens = byte_pairs.token_bytes(path)
     signs = [" ", "  ", "\n", "\t", "'ll", "é", "漢", "½", "🙂", "!!", "\x1c", "\x85", "the", "q" * 120, "<|endoftext|>", "\U00031350"]
     texts = ["".join(rng.choice(signs) if rng.random() < 0.8 else chr(rng.randrange(0xD800)) for _ in range(rng.randrange(15)))
              for _ in range(5000)]
     texts.append("".join(rng.choices("abc \n", k=1_500_000)))  # longer than a part
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode_ordinary(text)
-        assert encoder.decode(ids) == text.encode()
+        assert byte_pairs.decode(ids, tokens) == text.encode()
 
     docs = byte_pairs.encode_documents(frame(spark, ODD), path)
     rows = docs.select("*", byte_pairs.decode_ids(docs.token_ids, path).alias("decoded")).collect()
