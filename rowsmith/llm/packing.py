@@ -15,8 +15,9 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _ID_BYTES = 4
+_WORD_END = "</w>"
 _MAX_WORDS = 1_000_000
 _PART_BYTES = 1 << 20
 
@@ -60,6 +62,9 @@ class WordTokens:
         # Spark's tasks use every core already; more threads would only wait for each other
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        tokens = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for token, i in tokens.items() if token.endswith(_WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
@@ -67,28 +72,55 @@ class WordTokens:
         parts = {}
         for word in words:
             body = word.rstrip(b".,;:!?%&#$*")
-            if body and len(body) < len(word) and body.decode()[-1].isalpha():
+            # as the tokenizer sees it: a lower-cased capital may end in an accent, which joins the punctuation
+            if body and len(body) < len(word) and normalize("NFC", body.decode()).lower()[-1].isalpha():
                 parts[word] = body, word[len(body):]
         new = list({p for word in words for p in parts.get(word, (word,))}.difference(self.known))
+        letters = [word for word in new if (text := word.decode()).isalpha() and text.islower()]
+        if self._learn_letters(letters):
+            new = list(set(new).difference(letters))
         for word, encoding in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
             self.known[word] = np.array(encoding.ids, "<u4").tobytes()
         for word, (body, end) in parts.items():
             self.known[word] = self.known[body] + self.known[end]
 
-    def encode(self, text: str) -> bytes:
-        raw = text.encode()
-        if b"<|" not in raw:  # special tokens such as <|endoftext|> are told by their case
-            raw = raw.lower()
-        return b"".join(self._encode_part(part) for part in _parts(raw))
-
-    def _encode_part(self, raw: bytes) -> bytes:
+    def _learn_letters(self, words: list[bytes]) -> bool:
+        """Encode words of small letters as one text, where each ends with its only token that ends a
+        word. False if the tokenizer finds more word ends, as it may in a script that it does not know."""
+        ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * _ID_BYTES).tolist()
+        if len(ends) != len(words):
+            return False
+        raw = ids.tobytes()
+        self.known.update(zip(words, [raw[start:end] for start, end in zip([0, *ends], ends)]))
+        return True
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text. New words are encoded together for about ``_PART_BYTES`` of text."""
+        encoded: list[list[bytes]] = []
+        group, size = [], 0
+        for text in texts:
+            encoded.append([])
+            raw = text.encode()
+            if b"<|" not in raw:  # special tokens such as <|endoftext|> are told by their case
+                raw = raw.lower()
+            for part in _parts(raw):
+                group.append((encoded[-1], part.split()))
+                size += len(part)
+                if size > _PART_BYTES:
+                    self._encode_group(group)
+                    group, size = [], 0
+        self._encode_group(group)
+        return [b"".join(ids) for ids in encoded]
+
+    def _encode_group(self, group: list[tuple[list[bytes], list[bytes]]]) -> None:
         if len(self.known) > _MAX_WORDS:
             self.known.clear()
-        words = raw.split()
-        missing = set(words).difference(self.known)
+        missing = set().union(*[words for _, words in group]).difference(self.known)
         if missing:
             self._learn(missing)
-        return b"".join(map(self.known.__getitem__, words))
+        for ids, words in group:
+            ids.append(b"".join(map(self.known.__getitem__, words)))
 
 
 @lru_cache(maxsize=1)
@@ -176,8 +208,8 @@ def pack_documents(
 
         for documents in batches:
             rows = []
-            for doc_id, text in zip(documents["doc_id"], documents["text"]):
-                rows += bins.add(doc_id.as_py(), encoder.encode(text.as_py()) + end)
+            for doc_id, ids in zip(documents["doc_id"].to_pylist(), encoder.encode(text.as_py() for text in documents["text"])):
+                rows += bins.add(doc_id, ids + end)
             yield batch(rows)
         yield batch(list(bins.finish()))
 

@@ -31,7 +31,11 @@ def test_packing_places_every_token_once(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
-    texts = ODD + prose(20)
+    rng = random.Random(9)
+    signs = ["İ", "I", "ı", "é", "e\u0301", "ß", "Σ", "!", ":", ".", "'s", " ", "1", "漢", "\u0338", "&"]
+    unicode = [" ".join("".join(rng.choices(signs, k=rng.randrange(9))) + rng.choice(["", chr(rng.randrange(0x250, 0xD800))])
+                        for _ in range(300)) for _ in range(10)]
+    texts = [*ODD, "TARİHİ: İ. İİ!", *unicode, *prose(20)]
     docs = frame(spark, texts).where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for row in packing.pack_documents(docs, path).collect():
