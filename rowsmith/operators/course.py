@@ -170,59 +170,34 @@ def complete_roster(scores: DataFrame, classes: DataFrame, fill: float = 0.0) ->
     off the roster stay. Columns: class_id, student_id, score, is_filled,
     roster_position.
 
-    Scores, roster lines and one marker row per class file are unioned and
-    judged with windows over the class, so the scores are read once and the
-    result stays partitioned by class for the ranking that follows.
+    The scores are stored first, as they are read three times. Rows meet by student or
+    by class id alone, so no class has to fit in one task.
     """
-    scored = scores.select(
-        "class_id", "student_id", F.col("score").cast("double"),
-        F.lit(0).alias("_kind"), F.lit(None).cast("int").alias("roster_position"),
+    scores = stored(scores.select("class_id", "student_id", F.col("score").cast("double").alias("score")), "class-scores")
+    scored = scores.join(classes.select("class_id").distinct(), "class_id", "left_semi").select(
+        "*", F.lit(False).alias("is_filled"), F.lit(None).cast("int").alias("roster_position")
     )
-    roster = roster_lines(classes).select(
-        "class_id", "student_id", F.lit(float(fill)).alias("score"),
-        F.lit(1).alias("_kind"), "roster_position",
-    )
-    marker = classes.select(
-        "class_id", F.lit(None).cast("string").alias("student_id"), F.lit(None).cast("double").alias("score"),
-        F.lit(2).alias("_kind"), F.lit(None).cast("int").alias("roster_position"),
-    )
-    rows = scored.unionByName(roster).unionByName(marker)
-    in_class = Window.partitionBy("class_id")
-    in_pair = Window.partitionBy("class_id", "student_id")
-    judged = rows.select(
-        "*",
-        F.max((F.col("_kind") == 2).cast("int")).over(in_class).alias("_has_file"),
-        F.max((F.col("_kind") == 0).cast("int")).over(in_class).alias("_has_score"),
-        F.max((F.col("_kind") == 0).cast("int")).over(in_pair).alias("_pair_scored"),
-    )
-    keep = (
-        ((F.col("_kind") == 0) & (F.col("_has_file") == 1))
-        | ((F.col("_kind") == 1) & (F.col("_has_score") == 1) & (F.col("_pair_scored") == 0))
-    )
-    return judged.where(keep).select(
-        "class_id", "student_id", "score", (F.col("_kind") == 1).alias("is_filled"), "roster_position"
+    unscored = roster_lines(classes).join(scores.select("class_id").distinct(), "class_id", "left_semi").join(
+        scores.select("class_id", "student_id"), ["class_id", "student_id"], "left_anti"
     )
+    return scored.unionByName(unscored.select(
+        "class_id", "student_id", F.lit(float(fill)).alias("score"), F.lit(True).alias("is_filled"), "roster_position"
+    ))
 
 
 def rank_within_class(
-    completed: DataFrame, excluded: Sequence[str] = EXCLUDED_STUDENTS, places: int = 9
+    completed: DataFrame, excluded: Sequence[str] = EXCLUDED_STUDENTS, places: int = 9, method: str = "auto"
 ) -> DataFrame:
     """Drop excluded ids and order each class by score (rounded to ``places``)
     descending, scored rows before filled ones, filled rows by roster position,
-    then student_id. Columns: class_id, position, student_id, score, is_filled."""
+    then student_id. A class too large for one task is sorted by many.
+    Columns: class_id, position, student_id, score, is_filled."""
     kept = completed.where(~F.col("student_id").isin(*excluded)) if excluded else completed
-    w = Window.partitionBy("class_id").orderBy(
-        F.desc(F.round("score", places)),
-        F.asc("is_filled"),
-        F.asc_nulls_first("roster_position"),
-        F.asc("student_id"),
-    )
-    return kept.select(
-        "class_id",
-        (F.row_number().over(w) - 1).cast("int").alias("position"),
-        "student_id",
-        "score",
-        "is_filled",
+    order = [
+        F.desc(F.round("score", places)), F.asc("is_filled"), F.asc_nulls_first("roster_position"), F.asc("student_id"),
+    ]
+    return ordinal_position(kept, ["class_id"], order, "position", method).select(
+        "class_id", F.col("position").cast("int"), "student_id", "score", "is_filled"
     )
 
 

@@ -57,25 +57,31 @@ def user_url_sets(encoded: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
     )
 
 
-def set_members(sets: DataFrame) -> DataFrame:
-    """Map every user to its distinct set: user_id, set_id, set_size, n_urls.
-    Grouping on the exact array means two users share a set only when their
-    sets are equal."""
-    ids = sets.groupBy("url_ids").agg(
+def _set_ids(sets: DataFrame) -> DataFrame:
+    """Digest of each distinct set with its smallest user and number of users. Equal digests mean
+    equal sets, so sets are told apart without moving or comparing whole arrays."""
+    return sets.select("user_id", _set_digest()).groupBy("_digest").agg(
         F.min("user_id").alias("set_id"), F.count(F.lit(1)).alias("set_size")
     )
-    return sets.join(ids, "url_ids").select("user_id", "set_id", "set_size", "n_urls")
 
 
-def distinct_sets(sets: DataFrame) -> DataFrame:
-    """One row per distinct set: set_id, url_ids, n_urls, set_size."""
-    return sets.groupBy("url_ids").agg(
-        F.min("user_id").alias("set_id"),
-        F.count(F.lit(1)).alias("set_size"),
-        F.first("n_urls").alias("n_urls"),
+def _set_digest() -> Column:
+    return F.sha2(F.array_join("url_ids", ","), 256).alias("_digest")
+
+
+def set_members(sets: DataFrame) -> DataFrame:
+    """Map every user to its distinct set: user_id, set_id, set_size, n_urls."""
+    return sets.select("user_id", "n_urls", _set_digest()).join(_set_ids(sets), "_digest").select(
+        "user_id", "set_id", "set_size", "n_urls"
     )
 
 
+def distinct_sets(sets: DataFrame) -> DataFrame:
+    """One row per distinct set, taken from its smallest user: url_ids, set_id, set_size, n_urls."""
+    ids = _set_ids(sets).select(F.col("set_id").alias("user_id"), "set_size")
+    return sets.join(ids, "user_id").select("url_ids", F.col("user_id").alias("set_id"), "set_size", "n_urls")
+
+
 def identical_url_sets(members: DataFrame) -> DataFrame:
     """Users whose set equals at least one other user's set.
     Columns: user_id, group_id, group_size, n_urls."""
@@ -130,31 +136,35 @@ def band_keys(signature: Column, rows: int) -> Column:
     )
 
 
-def candidate_set_pairs(set_bands: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
-    """Distinct pairs of distinct sets sharing a bucket (equal band and key):
-    set_a < set_b, n_shared_bands.
-
-    A bucket's sets are dealt into blocks of about ``block_sets``, and each pair of
-    blocks is joined under a key of its own, so a large bucket is spread over many
-    tasks. Buckets with one set leave before the join."""
-    bucket = ["band", "band_key"]
-    sizes = set_bands.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    blocks = F.ceil(F.col("_n") / block_sets).cast("int")
-    dealt = set_bands.join(sizes, bucket).select(
-        "set_id", *bucket, blocks.alias("_blocks"), F.pmod(F.xxhash64("set_id"), blocks).cast("int").alias("_block")
+def _pairs_in_groups(rows: DataFrame, group: list[str], key: str, block_rows: int = BLOCK_SETS) -> DataFrame:
+    """Every pair of different keys of each group, once: the group, _a and _b.
+
+    A group's keys are dealt into blocks of about ``block_rows``, and each pair of blocks is
+    joined under a key of its own, so a large group is spread over many tasks. Groups with
+    one key leave before the join."""
+    sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    blocks = F.ceil(F.col("_n") / block_rows).cast("int")
+    dealt = rows.join(sizes, group).select(
+        F.col(key).alias("_key"), *[F.col(g).alias(f"_g_{g}") for g in group], blocks.alias("_blocks"),
+        F.pmod(F.xxhash64(key), blocks).cast("int").alias("_block"),
     )
+    keys = [f"_g_{g}" for g in group]
     a = dealt.select(
-        F.col("set_id").alias("_sa"), *bucket, F.col("_block").alias("_i"),
+        F.col("_key").alias("_a"), *keys, F.col("_block").alias("_i"),
         F.explode(F.sequence("_block", F.col("_blocks") - 1)).alias("_j"),
     )
     b = dealt.select(
-        F.col("set_id").alias("_sb"), *bucket, F.explode(F.sequence(F.lit(0), "_block")).alias("_i"),
-        F.col("_block").alias("_j"),
+        F.col("_key").alias("_b"), *keys, F.explode(F.sequence(F.lit(0), "_block")).alias("_i"), F.col("_block").alias("_j"),
     )
+    return a.join(b, [*keys, "_i", "_j"]).where((F.col("_i") < F.col("_j")) | (F.col("_a") < F.col("_b")))
+
+
+def candidate_set_pairs(set_bands: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """Distinct pairs of distinct sets sharing a bucket (equal band and key):
+    set_a < set_b, n_shared_bands. Large buckets are split into blocks."""
     return (
-        a.join(b, [*bucket, "_i", "_j"])
-        .where((F.col("_i") < F.col("_j")) | (F.col("_sa") < F.col("_sb")))
-        .groupBy(F.least("_sa", "_sb").alias("set_a"), F.greatest("_sa", "_sb").alias("set_b"))
+        _pairs_in_groups(set_bands, ["band", "band_key"], "set_id", block_sets)
+        .groupBy(F.least("_a", "_b").alias("set_a"), F.greatest("_a", "_b").alias("set_b"))
         .agg(F.count(F.lit(1)).cast("int").alias("n_shared_bands"))
     )
 
@@ -173,11 +183,12 @@ def expand_set_pairs(set_pairs: DataFrame, members: DataFrame, extra: list[str])
 
 
 def identical_user_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of different users with equal sets: user_a < user_b."""
-    dup = members.where(F.col("set_size") >= 2).select("set_id", "user_id")
-    a = dup.select("set_id", F.col("user_id").alias("user_a"))
-    b = dup.select("set_id", F.col("user_id").alias("user_b"))
-    return a.join(b, "set_id").where(F.col("user_a") < F.col("user_b")).select("user_a", "user_b")
+    """Pairs of different users with equal sets: user_a < user_b, and their set_id.
+    A large crowd is split into blocks."""
+    crowds = members.where(F.col("set_size") >= 2).select("set_id", "user_id")
+    return _pairs_in_groups(crowds, ["set_id"], "user_id").select(
+        F.least("_a", "_b").alias("user_a"), F.greatest("_a", "_b").alias("user_b"), F.col("_g_set_id").alias("set_id")
+    )
 
 
 def lsh_candidate_pairs(set_pairs: DataFrame, members: DataFrame, n_bands: int = 5) -> DataFrame:
@@ -185,7 +196,7 @@ def lsh_candidate_pairs(set_pairs: DataFrame, members: DataFrame, n_bands: int =
     shared; users with equal sets share all ``n_bands``.
     Columns: user_a, user_b, n_shared_bands."""
     cross = expand_set_pairs(set_pairs, members, ["n_shared_bands"])
-    same = identical_user_pairs(members).withColumn("n_shared_bands", F.lit(n_bands))
+    same = identical_user_pairs(members).select("user_a", "user_b", F.lit(n_bands).alias("n_shared_bands"))
     return cross.unionByName(same)
 
 
@@ -214,7 +225,6 @@ def candidate_jaccard(scored_set_pairs: DataFrame, members: DataFrame) -> DataFr
     dup_sizes = members.select("set_id", F.col("n_urls").cast("bigint").alias("_n")).distinct()
     same = (
         identical_user_pairs(members)
-        .join(members.select(F.col("user_id").alias("user_a"), "set_id"), "user_a")
         .join(dup_sizes, "set_id")
         .select("user_a", "user_b", F.col("_n").alias("n_common"), F.col("_n").alias("n_union"),
                 F.lit(IDENTICAL_SCORE).alias("similarity"))
@@ -356,24 +366,39 @@ def token_frequencies(dsets: DataFrame) -> DataFrame:
     )
 
 
+def _rarest_first(dsets: DataFrame) -> DataFrame:
+    """Each set's ids with their frequencies, rarest first: set_id, n_urls, ordered."""
+    return (
+        dsets.select("set_id", "n_urls", F.explode("url_ids").alias("url_id"))
+        .join(token_frequencies(dsets), "url_id")
+        .groupBy("set_id", "n_urls")
+        .agg(F.array_sort(F.collect_list(F.struct("df", "url_id"))).alias("ordered"))
+    )
+
+
 def prefix_tokens(dsets: DataFrame, threshold: float) -> DataFrame:
     """Each set's prefix under the global order (rarest ids first): the first
     ``n - ceil(t*n) + 1`` ids of a set of size ``n``. Two sets with Jaccard at
     least ``t`` always share an id of their prefixes. ``t = 0`` keeps every id.
     Columns: set_id, url_id, n_urls."""
-    freq = token_frequencies(dsets)
-    ranked = (
-        dsets.select("set_id", "n_urls", F.explode("url_ids").alias("url_id"))
-        .join(freq, "url_id")
-        .groupBy("set_id", "n_urls")
-        .agg(F.array_sort(F.collect_list(F.struct("df", "url_id"))).alias("_ordered"))
-    )
     keep = F.col("n_urls") - F.ceil(F.col("n_urls") * F.lit(float(threshold)) - F.lit(_EPS)) + 1
-    return ranked.select(
-        "set_id", "n_urls", F.explode(F.slice("_ordered", 1, F.least(keep, F.col("n_urls")).cast("int"))).alias("_t")
+    return _rarest_first(dsets).select(
+        "set_id", "n_urls", F.explode(F.slice("ordered", 1, F.least(keep, F.col("n_urls")).cast("int"))).alias("_t")
     ).select("set_id", F.col("_t.url_id").alias("url_id"), "n_urls")
 
 
+def rare_id_pairs(dsets: DataFrame, n_ids: int = 3) -> DataFrame:
+    """Some pairs of sets that share an id: each set with the smallest set holding one of its
+    ``n_ids`` rarest shared ids. No id, however popular, gives more pairs than it has sets.
+    Columns: set_a, set_b."""
+    shared = F.slice(F.filter("ordered", lambda t: t["df"] > 1), 1, n_ids)
+    tokens = _rarest_first(dsets).select("set_id", F.explode(shared).alias("_t")).select("set_id", F.col("_t.url_id").alias("url_id"))
+    first = tokens.groupBy("url_id").agg(F.min("set_id").alias("_first"))
+    return tokens.join(first, "url_id").where("set_id != _first").select(
+        F.least("set_id", "_first").alias("set_a"), F.greatest("set_id", "_first").alias("set_b")
+    ).distinct()
+
+
 def exact_similar_set_pairs(dsets: DataFrame, threshold: float) -> DataFrame:
     """All pairs of distinct sets with Jaccard at least ``threshold`` (``0``
     means sharing at least one id), by prefix filtering plus a size filter,
@@ -396,24 +421,24 @@ def exact_similar_set_pairs(dsets: DataFrame, threshold: float) -> DataFrame:
     return scored.where((F.col("n_common") > 0) & (F.col("similarity") >= t))
 
 
-def exact_top_user_pairs(dsets: DataFrame, members: DataFrame, k: int, first_threshold: float,
-                         shrink: float = 0.25, floor: float = 0.05) -> DataFrame:
+def exact_top_user_pairs(dsets: DataFrame, members: DataFrame, candidates: DataFrame, k: int, first_threshold: float = 0.5) -> DataFrame:
     """Exact top ``k`` non-identical user pairs over all pairs sharing an id.
 
-    Starting from ``first_threshold`` (a lower bound guess for the k-th best
-    similarity), the similarity join is run at falling thresholds until it
-    yields at least ``k`` user pairs, or at threshold 0, which covers every
-    pair sharing an id. Each round asks the driver for one count only; the
-    distinct sets are checkpointed once so rounds do not recompute them.
-    Columns: similarity, user_a, user_b."""
-    t = max(float(first_threshold), 0.0)
+    The k-th best similarity of any pairs is a bound that the result cannot fall below, and it
+    rises as better pairs are found: first those of ``candidates`` (set_a, set_b) and of sets with
+    a rare id in common, then all pairs above ``first_threshold`` if the bound is lower. One exact
+    join at the bound then finds every pair that can matter, so popular ids are joined only as far
+    as the bound asks. Only if those pairs number less than ``k``, which takes fewer than about
+    2k overlapping sets, all pairs that share an id are listed. Columns: similarity, user_a, user_b."""
     dsets = dsets.checkpoint()
-    while True:
-        pairs = exact_similar_set_pairs(dsets, t).checkpoint()
-        n_user_pairs = pairs.agg(F.sum(F.col("size_a") * F.col("size_b"))).first()[0] or 0
-        if n_user_pairs >= k or t == 0.0:
-            return top_user_pairs(pairs, members, k, include_identical=False)
-        t = t * shrink if t * shrink >= floor else 0.0
+    known = candidates.select("set_a", "set_b").unionByName(rare_id_pairs(dsets)).distinct()
+    known = score_set_pairs(known, dsets).checkpoint()
+    bound = kth_candidate_similarity(known, k)
+    if 0 < bound < first_threshold:
+        close = exact_similar_set_pairs(dsets, first_threshold).checkpoint()
+        found = known.where(F.col("similarity") < first_threshold).unionByName(close)
+        bound = max(bound, kth_candidate_similarity(found, k))
+    return top_user_pairs(exact_similar_set_pairs(dsets, bound).checkpoint(), members, k, include_identical=False)
 
 
 def kth_candidate_similarity(scored_set_pairs: DataFrame, k: int) -> float:

@@ -84,15 +84,13 @@ class SimilarityPlan:
         return S.top_user_pairs(self.scored().checkpoint(), self.members, k)
 
     def exact_top(self, k: int = 1000) -> DataFrame:
-        """Exact top ``k`` non-identical pairs over all pairs, seeded with the
-        LSH candidates' k-th similarity as the first threshold."""
-        start = S.kth_candidate_similarity(self.scored(), k)
-        return S.exact_top_user_pairs(self.dsets, self.members, k, start if start > 0 else 0.5)
+        """Exact top ``k`` non-identical pairs over all pairs; the LSH candidates give the first bound."""
+        return S.exact_top_user_pairs(self.dsets, self.members, self.set_pairs, k)
 
     def estimates(self) -> DataFrame:
         est = S.sketch_estimates(self.set_pairs, self.dsets)
         cross = S.expand_set_pairs(est, self.members, ["estimate"])
-        same = S.identical_user_pairs(self.members).withColumn("estimate", F.lit(1.0))
+        same = S.identical_user_pairs(self.members).select("user_a", "user_b", F.lit(1.0).alias("estimate"))
         return cross.unionByName(same)
 
     def recommendations(self) -> DataFrame:

@@ -36,8 +36,10 @@ def disk_name(name: Column) -> Column:
 
 def entity_name(path: Column) -> Column:
     """The entity id that ``disk_name`` gave this path; other names stay as they are."""
-    joined = F.replace(path, F.lit(CUT), F.lit(""))
-    plain = F.try_url_decode(F.replace(F.translate(joined, "=", "%"), F.lit("+"), F.lit("%2B")))
+    escaped = F.replace(path, F.lit(CUT), F.lit(""))
+    for sign, code in (("%", "%25"), ("+", "%2B"), ("=", "%")):
+        escaped = F.replace(escaped, F.lit(sign), F.lit(code))
+    plain = F.try_url_decode(escaped)
     return F.when(path == EMPTY_NAME, "").otherwise(F.coalesce(plain, path))
 
 

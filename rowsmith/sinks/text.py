@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.operators.ranking import ordinal_position
+from rowsmith.operators.ranking import choose_method, ordinal_position
 
 
 def _as_text(col: Column, dtype: str) -> Column:
@@ -72,13 +72,18 @@ def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_group_lists(df: DataFrame, path: str, group: str, value: str, order_by: Sequence[Column],
-                      mode: str = "errorifexists") -> None:
-    """One file per value of ``group`` holding ``value`` one per line, in
-    ``order_by`` order. All rows of a group go to one task, which writes the
-    group's single file."""
+                      mode: str = "errorifexists", method: str = "auto") -> None:
+    """One file per value of ``group`` holding ``value`` one per line, in ``order_by`` order.
+    If a group is too large for one task (see ``choose_method``), or with ``method="range"``, all rows
+    are dealt by range instead: such a group becomes several files, whose names follow the order."""
+    if method == "auto":
+        method = choose_method(df, [group])
+    if method == "window":
+        dealt = df.repartition(F.col(group))
+    else:
+        dealt = df.repartitionByRange(F.col(group), *order_by)
     (
-        df.repartition(F.col(group))
-        .sortWithinPartitions(F.col(group), *order_by)
+        dealt.sortWithinPartitions(F.col(group), *order_by)
         .select(F.col(group), F.col(value).cast("string").alias("value"))
         .write.mode(mode)
         .partitionBy(group)
@@ -91,10 +96,8 @@ def read_group_lists(spark: SparkSession, path: str, group: str) -> DataFrame:
     group value taken from the folder name as text and the index counted from 0
     within the group in file order."""
     scanned = _scan_lines(spark, path, f"value string, {group} string")
-    w = Window.partitionBy(group).orderBy(*_line_order(scanned))
-    return scanned.select(
-        F.col(group), (F.row_number().over(w) - 1).cast("int").alias("line_index"), "value"
-    )
+    indexed = ordinal_position(scanned, [group], _line_order(scanned), "line_index")
+    return indexed.select(group, F.col("line_index").cast("int"), "value")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
