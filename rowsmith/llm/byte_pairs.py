@@ -22,7 +22,7 @@ from heapq import heapify, heappop, heappush
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +46,7 @@ _NEW_NUMBERS = (
 )
 _ID_BYTES = 4
 _LONG_WORD = 100
-_MAX_WORDS = 250_000
+_MAX_WORDS = 150_000
 _PART_CHARS = 1 << 20
 _SPACE_RUN = re.compile(r"\s ")
 _SPACE_START = re.compile(f"[^{_SPACES}][{_SPACES}]")
@@ -250,11 +250,11 @@ def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
 def encode_text(text: Column, ranks_path: str) -> Column:
     """Packed token ids of ``text``; none for null."""
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = byte_pairs(ranks_path)
         for texts in batches:
-            yield pd.Series(encoder.encode(t or "" for t in texts), dtype=object)
+            yield pa.array(encoder.encode(text.as_py() or "" for text in texts), pa.binary())
 
     return encoded(text)
 
@@ -262,11 +262,11 @@ def encode_text(text: Column, ranks_path: str) -> Column:
 def decode_ids(ids: Column, ranks_path: str) -> Column:
     """The UTF-8 bytes of packed token ids; none for null. An unknown id is an error."""
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = token_bytes(ranks_path)
         for values in batches:
-            yield pd.Series([decode(v or b"", tokens) for v in values], dtype=object)
+            yield pa.array([decode(value.as_py() or b"", tokens) for value in values], pa.binary())
 
     return decoded(ids)
 
