@@ -271,6 +271,21 @@ def decode_ids(ids: Column, ranks_path: str) -> Column:
     return decoded(ids)
 
 
+def encode_and_decode(text: Column, ranks_path: str) -> Column:
+    """Struct of the packed ``token_ids`` of ``text`` and the bytes ``decoded`` from them, made by one worker
+    where two functions would take a worker and its tables each."""
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, tokens = byte_pairs(ranks_path), token_bytes(ranks_path)
+        for texts in batches:
+            ids = encoder.encode(text.as_py() or "" for text in texts)
+            decoded = pa.array((decode(value, tokens) for value in ids), pa.binary())
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["token_ids", "decoded"])
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with the packed token ids of each text in ``ids_col``, which replaces a column of that name.
 
@@ -281,8 +296,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text", i
 def document_byte_pairs(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, and checksums of its ids and of the text decoded from them."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    docs = encode_documents(read_table(spark, root, "documents").select("doc_id", "text"), path)
+    docs = read_table(spark, root, "documents").select("doc_id", encode_and_decode(F.col("text"), path).alias("found"))
     return docs.select(
-        "doc_id", (F.octet_length("token_ids") / _ID_BYTES).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(decode_ids(F.col("token_ids"), path), 256).alias("decoded_sha256"),
+        "doc_id", (F.octet_length("found.token_ids") / _ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("found.token_ids", 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )

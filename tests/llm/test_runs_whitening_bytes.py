@@ -120,8 +120,10 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
         assert byte_pairs.decode(ids, tokens) == text.encode()
 
     docs = byte_pairs.encode_documents(frame(spark, ODD), path)
-    rows = docs.select("*", byte_pairs.decode_ids(docs.token_ids, path).alias("decoded")).collect()
+    both = byte_pairs.encode_and_decode(docs.text, path).alias("both")
+    rows = docs.select("*", byte_pairs.decode_ids(docs.token_ids, path).alias("decoded"), both).collect()
     assert len(rows) == len(ODD) + 2 and docs.columns == ["doc_id", "text", "runs", "token_ids", "_found"]
     for row in rows:
         assert np.frombuffer(row.token_ids, "<u4").tolist() == tokenizer.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()
+        assert row.both == (row.token_ids, row.decoded)
