@@ -13,7 +13,7 @@ from rowsmith.operators import similarity as S
 from rowsmith.plans import course as cr
 from rowsmith.plans.similar_users import SimilarityPlan
 from rowsmith.session import apply_recommended_conf
-from rowsmith.sinks import store
+from rowsmith.sinks import buckets, store
 from rowsmith.sinks.fs import exists
 from rowsmith.sources import lines as L
 from rowsmith.sources.lines import read_order_records
@@ -32,7 +32,8 @@ def line_stream(spark: SparkSession, source: str, schema: str = LINE_SCHEMA,
     return reader.parquet(source)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Process everything that has arrived, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -57,7 +58,7 @@ def parse_access_log_stream(spark: SparkSession, source: str, out: str,
     makes each line appear once across stops and restarts."""
     table = os.path.join(out, "requests")
     parsed = L.read_access_log(line_stream(spark, source, files_per_batch=files_per_batch))
-    _run(parsed.writeStream.format("parquet").option("path", table), os.path.join(out, "_checkpoint"))
+    run_available(parsed.writeStream.format("parquet").option("path", table), os.path.join(out, "_checkpoint"))
     return spark.read.parquet(table)
 
 
@@ -75,7 +76,7 @@ def frequent_customers_stream(spark: SparkSession, source: str, out: str, year:
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.write_at(spark, result, batch_id + 1, batch.where(F.col("n") >= min_count))
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), os.path.join(out, "_checkpoint"))
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), os.path.join(out, "_checkpoint"))
     return _current_or_empty(spark, result, "cust_key bigint, name string, n bigint")
 
 
@@ -134,7 +135,7 @@ def image_cooccurrence_stream(spark: SparkSession, source: str, out: str, anchor
             (F.col("n_both") > 0) & (F.col("item") != anchor)).select(
             "item", (F.col("n_both") / F.col("n_item")).alias("confidence")))
 
-    _run(fresh.writeStream.foreachBatch(update), os.path.join(out, "_checkpoint"))
+    run_available(fresh.writeStream.foreachBatch(update), os.path.join(out, "_checkpoint"))
     return _current_or_empty(spark, result_root, "item string, confidence double")
 
 
@@ -153,8 +154,8 @@ def latest_by_line(rows: DataFrame, key: str = "submission_id") -> DataFrame:
 def submission_ingest_stream(spark: SparkSession, source: str, out: str,
                              files_per_batch: int | None = None) -> DataFrame:
     """Parse arriving submission lines, quarantine rejected ones and upsert the
-    rest by submission id (the highest line_no wins), one table version per
-    batch. Returns the current attempts table without line numbers."""
+    rest by submission id (the highest line_no wins); a batch rewrites only the
+    buckets its ids fall in. Returns the current attempts table without line numbers."""
     table, quarantine = os.path.join(out, "attempts"), os.path.join(out, "quarantine")
     stream = line_stream(spark, source, SUBMISSION_SCHEMA, files_per_batch)
 
@@ -162,12 +163,11 @@ def submission_ingest_stream(spark: SparkSession, source: str, out: str,
         L.submission_log_rejects(batch).select("line_no", "path", "line", "reason").write.mode(
             "overwrite").parquet(_batch_dir(quarantine, batch_id))
         parsed = L.read_submission_log(batch).select("line_no", *ATTEMPT_COLS)
-        base = store.read_before(spark, table, batch_id + 1)
-        merged = parsed if base is None else base.unionByName(parsed)
-        store.write_at(spark, table, batch_id + 1, latest_by_line(merged))
+        buckets.merge(spark, table, batch_id + 1, parsed, buckets.key_bucket("submission_id"),
+                      lambda old, new: latest_by_line(new if old is None else old.unionByName(new)))
 
-    _run(stream.writeStream.foreachBatch(update), os.path.join(out, "_checkpoint"))
-    current = store.read_current(spark, table)
+    run_available(stream.writeStream.foreachBatch(update), os.path.join(out, "_checkpoint"))
+    current = buckets.read(spark, table)
     if current is None:
         return spark.createDataFrame([], "submission_id string, student_id string, assignment_id string, "
                                          "submit_time timestamp, grade int")
@@ -181,17 +181,15 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------ URL dictionary
 
 def merge_dictionary_lines(spark: SparkSession, store_root: str, quarantine_root: str,
-                           lines_df: DataFrame, version: int | None = None) -> DataFrame:
+                           lines_df: DataFrame, version: int) -> None:
     """Merge one batch of dictionary lines into the stored dictionary: the
     highest id wins per URL, so re-applying a batch changes nothing; invalid
-    lines go to the quarantine. Returns the new version."""
-    v = version if version is not None else (store.current_version(spark, store_root) or 0) + 1
-    L.dictionary_rejects(lines_df).write.mode("overwrite").parquet(_batch_dir(quarantine_root, v))
+    lines go to the quarantine. Only the buckets of the batch's URLs are rewritten."""
+    L.dictionary_rejects(lines_df).write.mode("overwrite").parquet(_batch_dir(quarantine_root, version))
     entries = L.dictionary_entries(lines_df).select("url", "url_id")
-    base = store.read_before(spark, store_root, v)
-    merged = entries if base is None else base.unionByName(entries)
-    store.write_at(spark, store_root, v, merged.groupBy("url").agg(F.max("url_id").alias("url_id")))
-    return spark.read.parquet(store.version_path(store_root, v))
+    buckets.merge(spark, store_root, version, entries, buckets.key_bucket("url"),
+                  lambda old, new: (new if old is None else old.unionByName(new)).groupBy("url").agg(
+                      F.max("url_id").alias("url_id")))
 
 
 def url_dictionary_stream(spark: SparkSession, source: str, out: str,
@@ -202,9 +200,10 @@ def url_dictionary_stream(spark: SparkSession, source: str, out: str,
     def update(batch: DataFrame, batch_id: int) -> None:
         merge_dictionary_lines(spark, table, quarantine, batch, batch_id + 1)
 
-    _run(line_stream(spark, source, files_per_batch=files_per_batch).writeStream.foreachBatch(update),
+    run_available(line_stream(spark, source, files_per_batch=files_per_batch).writeStream.foreachBatch(update),
          os.path.join(out, "_checkpoint"))
-    return _current_or_empty(spark, table, "url string, url_id bigint")
+    current = buckets.read(spark, table)
+    return spark.createDataFrame([], "url string, url_id bigint") if current is None else current
 
 
 # ------------------------------------------------- incremental ranks
@@ -229,15 +228,19 @@ def incremental_submission_ranks(spark: SparkSession, source: str, course_root:
         touched = new.select("assignment_id").distinct()
         history = _batches_upto(spark, attempts_root, batch_id, ATTEMPT_SCHEMA).join(
             touched, "assignment_id", "left_semi")
-        fresh = cr.submission_ranks(history, catalog)
-        base = store.read_before(spark, ranks_root, batch_id + 1)
-        kept = None if base is None else base.join(touched, "assignment_id", "left_anti")
-        rows = fresh if kept is None else kept.unionByName(fresh)
-        store.write_at(spark, ranks_root, batch_id + 1, rows)
+
+        def replaced(old: DataFrame | None, touched: DataFrame) -> DataFrame:
+            fresh = cr.submission_ranks(history, catalog)
+            return fresh if old is None else old.join(touched, "assignment_id", "left_anti").unionByName(fresh)
+
+        buckets.merge(spark, ranks_root, batch_id + 1, touched, buckets.key_bucket("assignment_id"), replaced)
 
     stream = line_stream(spark, source, SUBMISSION_SCHEMA, files_per_batch)
-    _run(stream.writeStream.foreachBatch(update), os.path.join(out, "_checkpoint"))
-    return _current_or_empty(spark, ranks_root, "student_id string, assignment_id string, ranks array<double>")
+    run_available(stream.writeStream.foreachBatch(update), os.path.join(out, "_checkpoint"))
+    current = buckets.read(spark, ranks_root)
+    if current is None:
+        return spark.createDataFrame([], "student_id string, assignment_id string, ranks array<double>")
+    return current
 
 
 # ------------------------------------------------------ similar users
@@ -280,5 +283,5 @@ def similar_users_stream(spark: SparkSession, source: str, dictionary: DataFrame
         plan = SimilarityPlan.from_sets(S.user_url_sets(encoded), user_sigs)
         store.write_at(spark, result_root, batch_id + 1, plan.top(k))
 
-    _run(visits.writeStream.foreachBatch(update), os.path.join(out, "_checkpoint"))
+    run_available(visits.writeStream.foreachBatch(update), os.path.join(out, "_checkpoint"))
     return _current_or_empty(spark, result_root, "similarity double, user_a string, user_b string")
