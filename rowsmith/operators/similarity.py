@@ -60,18 +60,19 @@ def user_url_sets(encoded: DataFrame, min_items: int = MIN_ITEMS) -> DataFrame:
 def _set_ids(sets: DataFrame) -> DataFrame:
     """Digest of each distinct set with its smallest user and number of users. Equal digests mean
     equal sets, so sets are told apart without moving or comparing whole arrays."""
-    return sets.select("user_id", _set_digest()).groupBy("_digest").agg(
+    return sets.select("user_id", set_digest().alias("_digest")).groupBy("_digest").agg(
         F.min("user_id").alias("set_id"), F.count(F.lit(1)).alias("set_size")
     )
 
 
-def _set_digest() -> Column:
-    return F.sha2(F.array_join("url_ids", ","), 256).alias("_digest")
+def set_digest() -> Column:
+    """Digest of a set's ascending ``url_ids``."""
+    return F.sha2(F.array_join("url_ids", ","), 256)
 
 
 def set_members(sets: DataFrame) -> DataFrame:
     """Map every user to its distinct set: user_id, set_id, set_size, n_urls."""
-    return sets.select("user_id", "n_urls", _set_digest()).join(_set_ids(sets), "_digest").select(
+    return sets.select("user_id", "n_urls", set_digest().alias("_digest")).join(_set_ids(sets), "_digest").select(
         "user_id", "set_id", "set_size", "n_urls"
     )
 
@@ -169,6 +170,21 @@ def candidate_set_pairs(set_bands: DataFrame, block_sets: int = BLOCK_SETS) -> D
     )
 
 
+def pairs_with_index(new_bands: DataFrame, index: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """Distinct pairs of a set of ``new_bands`` with another set of ``index`` (which holds the new
+    ones too) sharing a bucket: set_a < set_b. A large bucket of the index is split into blocks,
+    each compared by a task of its own."""
+    bucket = ["band", "band_key"]
+    blocks = index.groupBy(*bucket).agg(F.ceil(F.count(F.lit(1)) / block_sets).cast("int").alias("_blocks"))
+    blocks = blocks.join(new_bands.select(*bucket), bucket, "left_semi")
+    dealt = index.join(blocks, bucket).select(
+        *bucket, F.col("set_id").alias("_b"), F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int").alias("_block"))
+    asking = new_bands.join(blocks, bucket).select(
+        *bucket, F.col("set_id").alias("_a"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"))
+    return asking.join(dealt, [*bucket, "_block"]).where(F.col("_a") != F.col("_b")).select(
+        F.least("_a", "_b").alias("set_a"), F.greatest("_a", "_b").alias("set_b")).distinct()
+
+
 def _ordered_pair(u: Column, v: Column):
     return F.least(u, v).alias("user_a"), F.greatest(u, v).alias("user_b")
 

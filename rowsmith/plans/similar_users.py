@@ -43,22 +43,6 @@ class SimilarityPlan:
         set_pairs = S.candidate_set_pairs(bands)
         return cls(sets, members, dsets, signatures, bands, set_pairs)
 
-    @classmethod
-    def from_sets(cls, sets: DataFrame, user_signatures: DataFrame | None = None) -> "SimilarityPlan":
-        """Build from user sets; with ``user_signatures`` (user_id, signature)
-        the signature of each distinct set is taken from its first member
-        instead of being recomputed (equal sets have equal signatures)."""
-        members = S.set_members(sets)
-        dsets = S.distinct_sets(sets)
-        if user_signatures is None:
-            signatures = S.set_signatures(dsets)
-        else:
-            signatures = user_signatures.join(
-                dsets.select(F.col("set_id").alias("user_id")), "user_id", "left_semi"
-            ).select(F.col("user_id").alias("set_id"), "signature")
-        bands = S.lsh_bands(signatures, "set_id")
-        return cls(sets, members, dsets, signatures, bands, S.candidate_set_pairs(bands))
-
     def scored(self) -> DataFrame:
         return S.score_set_pairs(self.set_pairs, self.dsets)
 

@@ -1,5 +1,5 @@
-"""Streaming versions of the parsing, counting, co-occurrence, ingestion,
-ranking and similarity jobs."""
+"""Streaming versions of the parsing, counting, co-occurrence, ingestion and
+submission-rank jobs."""
 
 from __future__ import annotations
 
@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators import baskets as B
-from rowsmith.operators import similarity as S
 from rowsmith.plans import course as cr
-from rowsmith.plans.similar_users import SimilarityPlan
 from rowsmith.session import apply_recommended_conf
 from rowsmith.sinks import buckets, store
 from rowsmith.sinks.fs import exists
@@ -241,47 +239,3 @@ def incremental_submission_ranks(spark: SparkSession, source: str, course_root:
     if current is None:
         return spark.createDataFrame([], "student_id string, assignment_id string, ranks array<double>")
     return current
-
-
-# ------------------------------------------------------ similar users
-
-VISIT_SCHEMA = "user_id string, url_id bigint"
-
-
-def similar_users_stream(spark: SparkSession, source: str, dictionary: DataFrame, out: str,
-                         k: int = 1000, files_per_batch: int | None = None) -> DataFrame:
-    """Top similar-user pairs refreshed after every batch.
-
-    Distinct (user, url id) visits are kept in the state store and appended to
-    a visit log; per-user signatures are folded with each batch's new visits by
-    an element-wise minimum (signatures only fall), and candidates, scores and
-    the top ``k`` are recomputed from that state."""
-    visits_root, sig_root, result_root = (os.path.join(out, n) for n in ("visits", "signatures", "result"))
-    requests = L.read_request_urls(line_stream(spark, source, files_per_batch=files_per_batch))
-    visits = S.encode_urls(requests, dictionary).select("user_id", "url_id").dropDuplicates(["user_id", "url_id"])
-
-    def update(new: DataFrame, batch_id: int) -> None:
-        new.write.mode("overwrite").parquet(_batch_dir(visits_root, batch_id))
-        new = spark.read.parquet(_batch_dir(visits_root, batch_id))
-        delta = S.minhash_signatures(new, "user_id")
-        base = store.read_before(spark, sig_root, batch_id + 1)
-        if base is None:
-            sigs = delta
-        else:
-            both = base.alias("b").join(delta.alias("d"), "user_id", "full")
-            sigs = both.select(
-                "user_id",
-                F.when(F.col("b.signature").isNull(), F.col("d.signature"))
-                .when(F.col("d.signature").isNull(), F.col("b.signature"))
-                .otherwise(F.zip_with("b.signature", "d.signature", lambda x, y: F.least(x, y)))
-                .alias("signature"),
-            )
-        store.write_at(spark, sig_root, batch_id + 1, sigs)
-        user_sigs = spark.read.parquet(store.version_path(sig_root, batch_id + 1))
-        history = _batches_upto(spark, visits_root, batch_id, VISIT_SCHEMA)
-        encoded = history.withColumn("line_no", F.lit(0).cast("bigint"))
-        plan = SimilarityPlan.from_sets(S.user_url_sets(encoded), user_sigs)
-        store.write_at(spark, result_root, batch_id + 1, plan.top(k))
-
-    run_available(visits.writeStream.foreachBatch(update), os.path.join(out, "_checkpoint"))
-    return _current_or_empty(spark, result_root, "similarity double, user_a string, user_b string")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators import baskets as B
 from rowsmith.plans.customers import frequent_customers
+from rowsmith.plans.similar_users import SimilarityPlan
 from rowsmith.session import fresh_dir
 from rowsmith.sources import lines as L
-from rowsmith.streaming import jobs
+from rowsmith.streaming import jobs, similar_users
 from tests.conftest import lines_df
 
 
@@ -65,3 +66,15 @@ def test_submission_ingest_and_dictionary_streams(spark):
     d = lines_df(spark, [f"{i} /u{i % 30}" for i in range(90)] + ["nospace", "x /bad"])
     got_d = _two_rounds(spark, d, lambda s, o: jobs.url_dictionary_stream(spark, s, o, 1))
     assert _same(got_d, L.read_url_dictionary(d))
+
+
+def test_similar_users_stream_follows_sets_that_grow_and_meet(spark):
+    # made-up visits to 80 pages in three parts; each user leaves out one, and users 2n and 2n+1 the same
+    raw = [f'u{user} - - [x] "GET /p{page} HTTP/1.0" 200 1'
+           for part in range(3) for user in range(14) for page in range(part, 80, 3) if page != user // 2 * 5]
+    df = lines_df(spark, raw)
+    dictionary = spark.createDataFrame([(f"/p{i}", 1000 + 7 * i) for i in range(80)], "url string, url_id bigint")
+    got = _two_rounds(spark, df, lambda s, o: similar_users.similar_users_stream(spark, s, dictionary, o, 40, 2))
+    want = SimilarityPlan.build(L.read_request_urls(df), dictionary).top(40)
+    assert _same(got, want)
+    assert want.where("similarity > 0").count() > 10
