@@ -45,6 +45,14 @@ def parse_offset_timestamp(col: Column) -> Column:
     return F.when(shape, F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
 
 
+def parse_log_time(line: Column) -> Column:
+    """UTC time between the first ``[`` of an access-log line and the next ``]``, written as
+    ``01/Mar/2014:15:43:19 +0000``; NULL for any other text or an impossible time."""
+    text = F.substring(line, F.instr(line, "[") + 1, F.lit(27))
+    shape = (F.instr(line, "[") > 0) & text.rlike(r"^[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}(:[0-9]{2}){3} [+-][0-9]{4}\]$")
+    return F.when(shape, F.try_to_timestamp(F.substring(text, 1, 26), F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+
+
 def last_index_of(col: Column, needle: str) -> Column:
     """1-based position of the last occurrence of ``needle`` in ``col``; 0 if
     absent. ``substring_index`` with a negative count searches from the end, so

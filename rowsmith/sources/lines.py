@@ -15,6 +15,7 @@ from rowsmith.functions.scalar import (
     coerce_int,
     int_or_null,
     last_index_of,
+    parse_log_time,
     parse_offset_timestamp,
     strip_ws,
 )
@@ -109,14 +110,15 @@ def read_access_log(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_request_urls(lines: DataFrame) -> DataFrame:
+def read_request_urls(lines: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """User and requested URL of each access-log line, by the similarity job's rule.
 
     The URL runs from five characters after the first ``"GET`` (six after the first
     ``"POST`` when there is no GET) up to the character before the last ``HTTP``;
     it may hold spaces and is empty when that end is not after that start. Lines
     without ``HTTP``, or with neither method marker, are absent. The user is the
-    first space-separated token. Columns: line_no, user_id, url.
+    first space-separated token. Columns: line_no, user_id, url, and
+    those of ``extra``, which are computed from ``line``.
     """
     line = F.col("line")
     get_at = F.instr(line, '"GET')
@@ -133,10 +135,17 @@ def read_request_urls(lines: DataFrame) -> DataFrame:
             F.when(length > 0, F.substring(line, F.col("start"), length))
             .otherwise(F.lit(""))
             .alias("url"),
+            *[column.alias(name) for name, column in (extra or {}).items()],
         )
     )
 
 
+def read_timed_request_urls(lines: DataFrame) -> DataFrame:
+    """``read_request_urls`` with the time of each request; lines without a readable time are
+    absent. Columns: line_no, user_id, url, time."""
+    return read_request_urls(lines, {"time": parse_log_time(F.col("line"))}).where(F.col("time").isNotNull())
+
+
 # -------------------------------------------------------------- URL dictionary
 
 def _dictionary_fields(lines: DataFrame) -> DataFrame:

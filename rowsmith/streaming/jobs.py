@@ -229,7 +229,7 @@ def incremental_submission_ranks(spark: SparkSession, source: str, course_root:
 
         def replaced(old: DataFrame | None, touched: DataFrame) -> DataFrame:
             fresh = cr.submission_ranks(history, catalog)
-            return fresh if old is None else old.join(touched, "assignment_id", "left_anti").unionByName(fresh)
+            return fresh if old is None else fresh.unionByName(old.join(touched, "assignment_id", "left_anti"))
 
         buckets.merge(spark, ranks_root, batch_id + 1, touched, buckets.key_bucket("assignment_id"), replaced)
 

@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from rowsmith.plans import cooccurrence, course, customers, loads, similar_users
+from rowsmith.plans import cooccurrence, course, customers, loads, pages, similar_users
 from tests.compare import diff, duck_connection, duck_rows, spark_rows
 
-MODULES = [customers, cooccurrence, similar_users, course, loads]
+MODULES = [customers, cooccurrence, similar_users, course, loads, pages]
 CASES = [
     (mod, name[: -len("_SQL")].lower())
     for mod in MODULES
