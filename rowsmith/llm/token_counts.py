@@ -7,18 +7,17 @@ before each: a finite set of states, built as texts reach them. Between two
 characters that no piece joins the transducer starts afresh, so a word's moves
 are kept as one.
 
-A long text is read in chunks, each on its own: its map is the count between its
-first and last fresh start and the two open ends. Maps compose associatively,
-and a prefix scan over them gives the text's total.
+A long text is cut into chunks that separate tasks read, each on its own: a chunk's map is
+the count between its first and last fresh start and the two open ends. Maps compose
+associatively, so the few small maps of a text give its total.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import pandas as pd
@@ -32,11 +31,11 @@ MAX_TOKENS = 4096
 CHUNK_CHARS = 1 << 20
 
 _SPACE = "▁"  # stands for a space in the pieces
-_MAX_WORDS = 1_000_000
-_MAX_STATES = 1_000_000
+_MAX_KNOWN = 1_000_000
 #: A word with the spaces before it; lines end words.
 _WORD = re.compile(r" *[^ \n]+|\n| +")
-_BEFORE_SPACE = re.compile(r"(?<=[^ ]) ")
+#: Where the transducer certainly starts afresh: at spaces after another character, and at line ends.
+_FRESH = re.compile(r"(?<=[^ ]) |\n")
 
 
 class ChunkMap(NamedTuple):
@@ -62,7 +61,6 @@ class TokenCounter:
             raise ValueError(f"{path}: pieces must not hold line ends, nor spaces after other characters")
         self.openings = {piece[:n] for piece in self.scores for n in range(1, len(piece))}
         self.joined = {piece[i : i + 2] for piece in self.scores for i in range(len(piece) - 1)}
-        self.adjacent: dict[tuple[str, str], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -71,6 +69,7 @@ class TokenCounter:
         self.numbers = {self.states[0]: 0}
         self.moves: list[dict[str, tuple[int, int]]] = [{}]
         self.words: dict[str, int] = {}
+        self.adjacent: dict[tuple[str, str], bool] = {}
 
     def _merged(self, text: str) -> list[str]:
         """Tokens of a short ``text``: the best-scored neighbours merge first."""
@@ -130,12 +129,11 @@ class TokenCounter:
         return total
 
     def chunk_map(self, chunk: str) -> ChunkMap:
-        first = _BEFORE_SPACE.search(chunk)
+        first = _FRESH.search(chunk)
         if first is None:
             return ChunkMap(chunk, 0, None)
-        start, end = first.start(), len(chunk.rstrip(" "))
-        if end == len(chunk):
-            end = len(chunk[: chunk.rindex(" ")].rstrip(" "))
+        last_spaces = len(chunk[: chunk.rfind(" ") + 1].rstrip(" "))
+        start, end = first.start(), max(last_spaces, chunk.rfind("\n"))
         return ChunkMap(chunk[:start], self._words(chunk[start:end]), chunk[end:])
 
     def compose(self, a: ChunkMap, b: ChunkMap) -> ChunkMap:
@@ -146,16 +144,19 @@ class TokenCounter:
             return ChunkMap(a.head, a.count, a.tail + b.head)
         return ChunkMap(a.head, a.count + self._words(a.tail + b.head) + b.count, b.tail)
 
-    def count(self, text: str, chunk_chars: int = CHUNK_CHARS) -> int:
-        if not text:
-            return 0
-        if len(self.words) > _MAX_WORDS or len(self.states) > _MAX_STATES:
+    def limit_memory(self) -> None:
+        """Start again with empty tables when they have grown large."""
+        if max(len(self.words), len(self.states), len(self.adjacent)) > _MAX_KNOWN:
             self._forget()
-        text = " " + text.replace(_SPACE, " ")
-        if len(text) <= chunk_chars:
-            return self._words(text)
-        chunks = (text[i : i + chunk_chars] for i in range(0, len(text), chunk_chars))
-        *_, whole = accumulate(map(self.chunk_map, chunks), self.compose)
+
+    def count(self, text: str) -> int:
+        self.limit_memory()
+        return self._words(" " + text.replace(_SPACE, " ")) if text else 0
+
+    def total(self, maps: Iterable[ChunkMap]) -> int:
+        """Tokens of a text from the maps of its chunks, in order."""
+        self.limit_memory()
+        whole = reduce(self.compose, maps)
         return self._words(whole.head) + whole.count + self._words(whole.tail or "")
 
 
@@ -177,17 +178,49 @@ def n_tokens(text: Column, tokenizer_path: str) -> Column:
     return counted(text)
 
 
+def long_text_counts(texts: DataFrame, tokenizer_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """``(_digest, _n)``: tokens of each different text of the column ``_text``, by its SHA-256.
+    Chunks of a text are read by different tasks, equal texts once; only the maps come together."""
+
+    @F.pandas_udf("head string, count long, tail string")
+    def mapped(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        counter = token_counter(tokenizer_path)
+        for chunks in batches:
+            counter.limit_memory()
+            yield pd.DataFrame([counter.chunk_map(c) for c in chunks], columns=ChunkMap._fields)
+
+    def composed(maps: pd.DataFrame) -> pd.DataFrame:
+        in_order = maps.sort_values("number")
+        ordered = (ChunkMap(h, n, t) for h, n, t in zip(in_order["head"], in_order["count"], in_order["tail"]))
+        return pd.DataFrame({"_digest": maps["_digest"][:1], "_n": token_counter(tokenizer_path).total(ordered)})
+
+    spaced = F.concat(F.lit(" "), F.translate("_text", _SPACE, " "))
+    chunks = texts.select(
+        F.sha2("_text", 256).alias("_digest"),
+        F.posexplode(F.regexp_extract_all(spaced, F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0))).alias("number", "chunk"),
+    )
+    maps = chunks.dropDuplicates(["_digest", "number"]).select("_digest", "number", mapped("chunk").alias("map"))
+    return maps.select("_digest", "number", "map.*").groupBy("_digest").applyInPandas(composed, "_digest string, _n long")
+
+
 def count_tokens(
-    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", max_tokens: int = MAX_TOKENS
+    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", max_tokens: int = MAX_TOKENS,
+    chunk_chars: int = CHUNK_CHARS,
 ) -> DataFrame:
     """``(<id_col>, n_bytes, n_tokens, over_limit)`` for every row.
 
-    A null text counts as empty and has no tokens. Rows may repeat and ids be
-    null; other columns of ``docs`` are left out."""
-    return docs.select(
-        id_col, F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
-        n_tokens(F.col(text_col), tokenizer_path).alias("n_tokens"),
-    ).withColumn("over_limit", F.col("n_tokens") > max_tokens)
+    Texts of more than ``chunk_chars`` characters are counted by several tasks. A null text
+    counts as empty and has no tokens. Rows may repeat and ids be null; other columns of
+    ``docs`` are left out."""
+    rows = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("_text"))
+    is_long = F.length("_text") > chunk_chars
+    long_rows = rows.where(is_long)
+    counts = long_text_counts(long_rows, tokenizer_path, chunk_chars)
+    n_bytes = F.octet_length("_text").cast("long").alias("n_bytes")
+    counted = rows.where(~is_long).select("_id", n_bytes, n_tokens(F.col("_text"), tokenizer_path).alias("n_tokens")).unionByName(
+        long_rows.select("_id", n_bytes, F.sha2("_text", 256).alias("_digest")).join(counts, "_digest").select(
+            "_id", "n_bytes", F.col("_n").alias("n_tokens")))
+    return counted.select(F.col("_id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > max_tokens).alias("over_limit"))
 
 
 def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -65,11 +65,17 @@ def test_token_counts_equal_the_library(spark):
     parts = ["a", "the", "ing", "  ", " ", "\n", "<s>", "é", "日本", "🙂", "▁", "2024", "...", "'s"]
     for _ in range(2000):
         text = "".join(rng.choices(parts, k=rng.randrange(20)))
-        assert counter.count(text, rng.choice([3, 8, 1000])) == len(library.encode(text)), text
-    got = {r.doc_id: r for r in token_counts.count_tokens(frame(spark, ODD), path).collect()}
-    for doc, text in enumerate(ODD):
-        n = len(library.encode(text or ""))
-        assert (got[doc].n_tokens, got[doc].n_bytes, got[doc].over_limit) == (n, len((text or "").encode()), n > 4096)
+        want, spaced, size = len(library.encode(text)), " " + text.replace("▁", " "), rng.choice([3, 8, 1000])
+        assert counter.count(text) == want, text
+        if text:
+            assert counter.total(counter.chunk_map(spaced[i : i + size]) for i in range(0, len(spaced), size)) == want, text
+    for chunk_chars in (token_counts.CHUNK_CHARS, 7):
+        rows = token_counts.count_tokens(frame(spark, ODD), path, chunk_chars=chunk_chars).collect()
+        assert len(rows) == len(ODD) + 2
+        got = {r.doc_id: r for r in rows}
+        for doc, text in enumerate(ODD):
+            n = len(library.encode(text or ""))
+            assert (got[doc].n_tokens, got[doc].n_bytes, got[doc].over_limit) == (n, len((text or "").encode()), n > 4096)
 
 
 def test_quality_measures(spark):
