@@ -59,9 +59,14 @@ def anchor_confidence(pairs: DataFrame, anchors: Sequence[str] | DataFrame) -> D
         F.broadcast(anchor_df) if not isinstance(anchors, DataFrame) else anchor_df,
         F.col("item") == F.col("anchor"),
         "inner",
-    ).select("client", "anchor")
+    ).groupBy("client").agg(F.collect_list("anchor").alias("anchors"))
+    # dealt by item before the anchors are unfolded: a task counts its own items only, while
+    # counts merged before the shuffle would hold nearly every anchor and item in each task
     both = (
         pairs.join(holders, "client")
+        .select("item", "anchors")
+        .repartition("item")
+        .select("item", F.explode("anchors").alias("anchor"))
         .where(F.col("item") != F.col("anchor"))
         .groupBy("anchor", "item")
         .agg(F.count(F.lit(1)).alias("n_both"))

@@ -2,10 +2,12 @@
 
 import glob
 import random
+import re
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from rowsmith.operators import baskets as B
 from rowsmith.operators import course
 from rowsmith.operators import similarity as S
 from rowsmith.operators.ranking import ordinal_position
@@ -75,3 +77,10 @@ def test_exact_top_pairs_need_no_pair_below_their_bound(spark, monkeypatch):
             pairs.append((common / union, a, b))
     assert list(map(tuple, got)) == sorted(pairs, reverse=True)[:40]
     assert thresholds and min(thresholds) > 0
+
+
+def test_each_task_counts_anchors_for_its_own_items_only(spark):
+    pairs = spark.createDataFrame([("u1", "N"), ("u1", "a"), ("u2", "a")], "client string, item string")
+    plan = B.anchor_confidence(pairs, ["N", "a"])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(item#\d+, \d+\), REPARTITION_BY_COL", plan)
+    assert not re.search(r"hashpartitioning\(anchor#\d+, item#\d+", plan)
