@@ -45,14 +45,16 @@ def similar_users_stream(spark: SparkSession, source: str, dictionary: DataFrame
     users_root, index_root, pairs_root, result_root = (
         os.path.join(out, n) for n in ("users", "index", "pairs", "result"))
     requests = L.read_request_urls(line_stream(spark, source, files_per_batch=files_per_batch))
-    visits = S.encode_urls(requests, dictionary).select("user_id", "url_id").dropDuplicates(["user_id", "url_id"])
+    visits = S.encode_urls(requests, dictionary).select("user_id", "url_id")
     by_user, by_key, by_set = (buckets.key_bucket(*c) for c in (["user_id"], ["band", "band_key"], ["set_a"]))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        batch = stored(batch, "visits")
-        changed = batch.groupBy("user_id").agg(F.collect_list("url_id").alias("url_ids")).join(
-            S.minhash_signatures(batch, "user_id"), "user_id")
+        # read by the caller's session: a stream's own session plans without adaptive execution.
+        # Visits seen in earlier batches change nothing, so the stream remembers none of them
+        batch = stored(batch.distinct(), "visits", spark).repartition("user_id")
+        changed = stored(batch.groupBy("user_id").agg(F.collect_list("url_id").alias("url_ids")).join(
+            S.minhash_signatures(batch, "user_id"), "user_id"), "changed-users")
         buckets.merge(spark, users_root, version, changed, by_user, add_visits)
         users = buckets.read(spark, users_root, version + 1).where(F.col("set_id").isNotNull())
         sizes = stored(users.groupBy("set_id").agg(

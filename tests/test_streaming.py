@@ -74,7 +74,10 @@ def test_similar_users_stream_follows_sets_that_grow_and_meet(spark):
            for part in range(3) for user in range(14) for page in range(part, 80, 3) if page != user // 2 * 5]
     df = lines_df(spark, raw)
     dictionary = spark.createDataFrame([(f"/p{i}", 1000 + 7 * i) for i in range(80)], "url string, url_id bigint")
-    got = _two_rounds(spark, df, lambda s, o: similar_users.similar_users_stream(spark, s, dictionary, o, 40, 2))
+    outs = set()
+    got = _two_rounds(spark, df, lambda s, o: outs.add(o) or similar_users.similar_users_stream(spark, s, dictionary, o, 40, 2))
     want = SimilarityPlan.build(L.read_request_urls(df), dictionary).top(40)
     assert _same(got, want)
     assert want.where("similarity > 0").count() > 10
+    # the users table is the only memory of earlier visits
+    assert not os.path.exists(os.path.join(outs.pop(), "_checkpoint", "state"))
