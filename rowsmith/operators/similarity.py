@@ -396,11 +396,11 @@ def prefix_tokens(dsets: DataFrame, threshold: float) -> DataFrame:
     """Each set's prefix under the global order (rarest ids first): the first
     ``n - ceil(t*n) + 1`` ids of a set of size ``n``. Two sets with Jaccard at
     least ``t`` always share an id of their prefixes. ``t = 0`` keeps every id.
-    Columns: set_id, url_id, n_urls."""
+    Columns: set_id, url_id, n_urls, place (of the id in that order, from 0)."""
     keep = F.col("n_urls") - F.ceil(F.col("n_urls") * F.lit(float(threshold)) - F.lit(_EPS)) + 1
     return _rarest_first(dsets).select(
-        "set_id", "n_urls", F.explode(F.slice("ordered", 1, F.least(keep, F.col("n_urls")).cast("int"))).alias("_t")
-    ).select("set_id", F.col("_t.url_id").alias("url_id"), "n_urls")
+        "set_id", "n_urls", F.posexplode(F.slice("ordered", 1, F.least(keep, F.col("n_urls")).cast("int"))).alias("place", "_t")
+    ).select("set_id", F.col("_t.url_id").alias("url_id"), "n_urls", "place")
 
 
 def rare_id_pairs(dsets: DataFrame, n_ids: int = 3) -> DataFrame:
@@ -418,20 +418,30 @@ def rare_id_pairs(dsets: DataFrame, n_ids: int = 3) -> DataFrame:
 def exact_similar_set_pairs(dsets: DataFrame, threshold: float) -> DataFrame:
     """All pairs of distinct sets with Jaccard at least ``threshold`` (``0``
     means sharing at least one id), by prefix filtering plus a size filter,
-    then exact verification. Columns as ``score_set_pairs``."""
+    then exact verification. Columns as ``score_set_pairs``.
+
+    Ids stand in one order in all sets, so the places of a common id limit how many
+    more can follow it. Pairs that cannot reach the threshold leave before their
+    sets are fetched."""
     pre = prefix_tokens(dsets, threshold)
-    a = pre.select(F.col("set_id").alias("set_a"), "url_id", F.col("n_urls").alias("_na"))
-    b = pre.select(F.col("set_id").alias("set_b"), "url_id", F.col("n_urls").alias("_nb"))
+    a = pre.select(F.col("set_id").alias("set_a"), "url_id", F.col("n_urls").alias("_na"), F.col("place").alias("_i"))
+    b = pre.select(F.col("set_id").alias("set_b"), "url_id", F.col("n_urls").alias("_nb"), F.col("place").alias("_j"))
     t = F.lit(float(threshold))
+    after = F.least(F.col("_na") - F.col("_i"), F.col("_nb") - F.col("_j")) - 1
+    enough = lambda common, total: common * (1 + t) >= total * t - F.lit(_EPS)
+    total = F.col("_na") + F.col("_nb")
     cand = (
         a.join(b, "url_id")
         .where(
             (F.col("set_a") < F.col("set_b"))
             & (F.col("_nb") >= F.col("_na") * t - F.lit(_EPS))
             & (F.col("_na") >= F.col("_nb") * t - F.lit(_EPS))
+            & enough(F.least("_i", "_j") + 1 + after, total)
         )
+        .groupBy("set_a", "set_b")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(after).alias("_after"), F.first(total).alias("_total"))
+        .where(enough(F.col("_n") + F.col("_after"), F.col("_total")))
         .select("set_a", "set_b")
-        .distinct()
     )
     scored = score_set_pairs(cand, dsets)
     return scored.where((F.col("n_common") > 0) & (F.col("similarity") >= t))

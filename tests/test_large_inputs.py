@@ -84,3 +84,15 @@ def test_each_task_counts_anchors_for_its_own_items_only(spark):
     plan = B.anchor_confidence(pairs, ["N", "a"])._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(item#\d+, \d+\), REPARTITION_BY_COL", plan)
     assert not re.search(r"hashpartitioning\(anchor#\d+, item#\d+", plan)
+
+
+def test_pairs_that_cannot_be_similar_enough_leave_before_scoring(spark, monkeypatch):
+    # neighbours in the chain share 6 of 18 ids, one of them among the rarest of both
+    visits = {f"u{i}": list(range(6 * i, 6 * i + 12)) for i in range(5)}
+    visits |= {"x": list(range(1000, 1012)), "y": list(range(1001, 1013))}
+    sets = spark.createDataFrame([(u, v, len(v)) for u, v in visits.items()], "user_id string, url_ids array<bigint>, n_urls int")
+    asked, score = [], S.score_set_pairs
+    monkeypatch.setattr(S, "score_set_pairs", lambda pairs, dsets: asked.extend(map(tuple, pairs.collect())) or score(pairs, dsets))
+    got = S.exact_similar_set_pairs(S.distinct_sets(sets), 0.5).collect()
+    assert [(r.set_a, r.set_b, r.n_common, r.n_union) for r in got] == [("x", "y", 11, 13)]
+    assert asked == [("x", "y")]
