@@ -109,7 +109,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
     keyed = pivot_table(fingerprints.select("fp")).select(
         "*", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in masks])).alias("mask", "block")
     )
-    a, b = keyed.alias("a"), keyed.alias("b")
+    # the planner sees the small stored file, not the many rows made of each fingerprint, and would broadcast them
+    a, b = keyed.alias("a").hint("merge"), keyed.alias("b")
     same_block = (F.col("a.block") == F.col("b.block")) & (F.col("a.mask") == F.col("b.mask"))
     return a.join(
         b,

@@ -5,8 +5,10 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from rowsmith.llm import exact, simhash, substrings
+from rowsmith.session import stored
 
 SCHEMA = "doc_id long, text string, component long"  # a column whose name clashes with inner ones
 
@@ -58,6 +60,13 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert kept.count() == len(set(group))
 
 
+def test_fingerprint_blocks_are_not_broadcast(spark):
+    """A small file of fingerprints becomes many rows, too many for the memory of one process."""
+    prints = stored(spark.range(1000).select(F.xxhash64("id").alias("fp")), "t-fingerprints")
+    plan = simhash.linked_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_exact_duplicates(spark):
     rows = made_up_texts()
     normal = lambda t: re.sub(r"[\x20\x09-\x0D]+", " ", t or "")
